@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -56,9 +55,9 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def fresh_dir(spark: SparkSession, label: str) -> str:
-    """A new, unique folder below the shared folder for one run of a job."""
+    """A new, unique path below the shared folder for one run of a job.
+
+    Nothing is created; the writer or stream that uses the path creates it.
+    """
     base = shared_dir(spark)
-    path = f"{base.rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path
+    return f"{base.rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"

@@ -91,7 +91,7 @@ def read_records_stream(spark: SparkSession, source: TopicRef,
         reader = spark.readStream.schema(RECORD_SCHEMA)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-        return reader.parquet(source.path)
+        return reader.parquet(_stream_path(spark, source.path))
     reader = (spark.readStream.format("kafka")
               .option("kafka.bootstrap.servers", source.servers)
               .option("subscribe", source.topic)
@@ -105,6 +105,18 @@ def read_records_stream(spark: SparkSession, source: TopicRef,
     return reader.load()
 
 
+def _stream_path(spark: SparkSession, path: str) -> str:
+    """The file stream source wants a folder or a glob; a single file is given
+    as a glob that matches exactly that file."""
+    jvm = spark._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
+    if fs.exists(p) and fs.getFileStatus(p).isFile():
+        stripped = path.rstrip("/")
+        return f"{stripped[:-1]}[{stripped[-1]}]"
+    return path
+
+
 def land_records(records: DataFrame, path: str, max_records_per_file: int) -> TopicRef:
     """Write records as Parquet files of at most ``max_records_per_file`` rows.
 
