@@ -130,3 +130,81 @@ def project(event_type: str, body):
         else:
             out.append(to_decimal(v, f.dataType.scale))
     return tuple(out)
+
+
+def read_records(path: str) -> list[dict]:
+    import pyarrow.parquet as pq
+    return pq.read_table(path).to_pylist()
+
+
+def detail_rows(recs: list[dict], event_type: str) -> list[dict]:
+    """Detail rows of one type as dicts, with the record's metadata under '_rec'."""
+    names = [f.name for f in SCHEMAS[event_type].fields]
+    out = []
+    for r in recs:
+        et, body, reason = classify(r["value"])
+        if reason is None and et == event_type:
+            row = dict(zip(names, project(et, body)))
+            row["_rec"] = r
+            out.append(row)
+    return out
+
+
+def header_route(headers) -> str:
+    last = None
+    for h in headers or []:
+        if h["key"] == "groupNo":
+            last = h
+    if last is None:
+        return "normal"
+    return "special" if last["value"] == b"15" else "dropped"
+
+
+PHONE = re.compile(r"^1[3-9]\d{9}$|\d{7,8}$", re.ASCII)
+
+
+def is_phone(s: str) -> bool:
+    if PHONE.search(s) is None:
+        return False
+    # Java's '$' also matches before one final line terminator; ASCII digits only.
+    return True
+
+
+def checked_contact(contact, con_type):
+    if con_type in ("TEL", "OTH", "MOB") and contact is not None:
+        return contact if is_phone(contact) else ""
+    return contact
+
+
+def profiles(rows: list[dict]) -> dict:
+    """uid -> (phones, addresses) joined strings (None when empty)."""
+    acc: dict = {}
+    for r in rows:
+        c = checked_contact(r["contact"], r["con_type"])
+        if c is None or c in ("", "无", "-"):
+            continue
+        phones, addrs = acc.setdefault(r["uid"], (set(), set()))
+        (phones if r["con_type"] in ("TEL", "OTH", "MOB") else addrs).add(c)
+    return {u: (",".join(sorted(p)) or None, ",".join(sorted(a)) or None)
+            for u, (p, a) in acc.items()}
+
+
+def components(edges) -> dict:
+    """Union-find components: vertex -> smallest vertex of its component."""
+    parent: dict = {}
+
+    def find(x):
+        parent.setdefault(x, x)
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for a, b in edges:
+        ra, rb = find(a), find(b)
+        if ra != rb:
+            if ra < rb:
+                parent[rb] = ra
+            else:
+                parent[ra] = rb
+    return {v: find(v) for v in list(parent)}
