@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators.envelopes import classify_messages, project_event
 from ledgerline.session import configure
-from ledgerline.sources.topic import TopicRef, read_records
+from ledgerline.sources.topic import TopicRef, read_records, spread
 from ledgerline.sources.warehouse import read_source_table
 
 TOPIC_TABLE = "topic_records"
@@ -23,7 +23,7 @@ def topic_ref(tables_dir: str) -> TopicRef:
 def records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The message topic as a bounded DataFrame of Kafka-shaped records."""
     configure(spark)
-    return read_records(spark, topic_ref(tables_dir))
+    return spread(read_records(spark, topic_ref(tables_dir)))
 
 
 def classified(spark: SparkSession, tables_dir: str) -> DataFrame:

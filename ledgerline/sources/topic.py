@@ -105,6 +105,21 @@ def read_records_stream(spark: SparkSession, source: TopicRef,
     return reader.load()
 
 
+def spread(records: DataFrame) -> DataFrame:
+    """Spread records over the cluster when the scan gives fewer partitions
+    than there are cores.
+
+    Parsing dominates the cost per record, and a topic landed as a few large
+    files (or one row group) would otherwise be parsed by a few tasks. Big
+    inputs already have more splits than cores and are left as they are, so
+    this adds no shuffle at scale.
+    """
+    cores = records.sparkSession.sparkContext.defaultParallelism
+    if records.rdd.getNumPartitions() < cores:
+        return records.repartition(cores)
+    return records
+
+
 def _stream_path(spark: SparkSession, path: str) -> str:
     """The file stream source wants a folder or a glob; a single file is given
     as a glob that matches exactly that file."""
