@@ -80,3 +80,74 @@ def shared_phone_groups(contacts: DataFrame) -> DataFrame:
 def shared_contact_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customers who share a phone number, directly or through others, grouped."""
     return shared_phone_groups(warehouse_table(spark, tables_dir, "contact_info"))
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) stating
+# what the contact queries return; the test suite compares each query with it.
+
+PLACEHOLDER_FREE_CONTACTS_SQL = """
+SELECT uid, con_type, contact, etl_dt FROM contact_info
+WHERE contact IS NOT NULL AND contact NOT IN ('', '无', '-')
+"""
+
+CONTACT_KIND_SPLIT_SQL = """
+SELECT uid,
+       CASE WHEN con_type IN ('TEL', 'OTH', 'MOB') THEN contact END AS contact_phone,
+       CASE WHEN con_type IN ('TEL', 'OTH', 'MOB') THEN NULL ELSE contact END AS contact_address
+FROM contact_info
+"""
+
+CHECKED_CONTACTS_SQL = r"""
+SELECT uid, con_type, contact,
+       CASE WHEN con_type IN ('TEL', 'OTH', 'MOB') AND contact IS NOT NULL
+                 AND NOT regexp_matches(contact, '^1[3-9]\d{9}$|\d{7,8}$') THEN ''
+            ELSE contact END AS checked_contact
+FROM contact_info
+"""
+
+PHONE_VALIDITY_SQL = r"""
+SELECT con_type,
+       count(*) AS rows,
+       count(*) FILTER (WHERE contact IS NULL OR contact IN ('', '无', '-')) AS placeholders,
+       count(*) FILTER (WHERE con_type IN ('TEL', 'OTH', 'MOB') AND contact IS NOT NULL
+                        AND contact NOT IN ('', '无', '-')
+                        AND regexp_matches(contact, '^1[3-9]\d{9}$|\d{7,8}$')) AS phone_pass,
+       count(*) FILTER (WHERE con_type IN ('TEL', 'OTH', 'MOB') AND contact IS NOT NULL
+                        AND contact NOT IN ('', '无', '-')
+                        AND NOT regexp_matches(contact, '^1[3-9]\d{9}$|\d{7,8}$')) AS phone_fail
+FROM contact_info
+GROUP BY con_type
+"""
+
+_PROFILES_SQL = r"""
+WITH checked AS (
+    SELECT uid, con_type IN ('TEL', 'OTH', 'MOB') AS is_phone,
+           CASE WHEN con_type IN ('TEL', 'OTH', 'MOB') AND contact IS NOT NULL
+                     AND NOT regexp_matches(contact, '^1[3-9]\d{9}$|\d{7,8}$') THEN ''
+                ELSE contact END AS contact
+    FROM contact_info
+), kept AS (
+    SELECT uid, coalesce(is_phone, false) AS is_phone, contact FROM checked
+    WHERE contact IS NOT NULL AND contact NOT IN ('', '无', '-')
+), profiles AS (
+    SELECT uid,
+           string_agg(DISTINCT CASE WHEN is_phone THEN contact END, ','
+                      ORDER BY CASE WHEN is_phone THEN contact END) AS contact_phone,
+           string_agg(DISTINCT CASE WHEN NOT is_phone THEN contact END, ','
+                      ORDER BY CASE WHEN NOT is_phone THEN contact END) AS contact_address
+    FROM kept GROUP BY uid
+)
+"""
+
+CONTACT_PROFILES_SQL = _PROFILES_SQL + """
+SELECT uid, contact_phone, contact_address FROM profiles
+WHERE contact_phone IS NOT NULL AND contact_address IS NOT NULL
+"""
+
+INCOMPLETE_PROFILES_SQL = _PROFILES_SQL + """
+SELECT uid, contact_phone, contact_address,
+       CASE WHEN contact_phone IS NULL AND contact_address IS NULL THEN 'both'
+            WHEN contact_phone IS NULL THEN 'phone' ELSE 'address' END AS missing
+FROM profiles
+WHERE contact_phone IS NULL OR contact_address IS NULL
+"""

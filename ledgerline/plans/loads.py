@@ -169,3 +169,33 @@ def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
                       F.to_date("timestamp").alias("arrival_date"))
     out = out.withColumn("days_late", F.datediff("arrival_date", "tran_date"))
     return out.where(F.col("days_late") >= 1)
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) for the
+# record-level queries that need no JSON parsing; the test suite compares
+# each query with it.
+
+_LAST_GROUP_HEADER = "list_filter(headers, lambda h: h.key = 'groupNo')[-1]"
+
+HEADER_ROUTES_SQL = f"""
+SELECT partition, "offset",
+       CASE WHEN g IS NULL THEN 'normal'
+            WHEN g.value = '15'::BLOB THEN 'special'
+            ELSE 'dropped' END AS route
+FROM (SELECT partition, "offset", {_LAST_GROUP_HEADER} AS g FROM topic_records) AS t
+"""
+
+ROUTE_COUNTS_SQL = f"""
+SELECT route, count(*) AS records FROM ({HEADER_ROUTES_SQL}) AS routed GROUP BY route
+"""
+
+DISTINCT_RECORDS_SQL = 'SELECT DISTINCT ON (topic, partition, "offset") * FROM topic_records'
+
+REPEATED_VALUES_SQL = """
+SELECT decode(value) AS value, count(*) AS copies,
+       count(DISTINCT (partition, "offset")) AS distinct_offsets
+FROM topic_records
+WHERE value IS NOT NULL AND octet_length(value) > 0
+GROUP BY decode(value)
+HAVING count(*) >= 2
+"""

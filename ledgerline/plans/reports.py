@@ -303,3 +303,15 @@ def transfer_account_components(spark: SparkSession, tables_dir: str) -> DataFra
         F.col("src").isNotNull() & F.col("dst").isNotNull())
     comps = with_component_sizes(connected_components(edges))
     return comps.select(F.col("vertex").alias("acct_no"), "component", "size")
+
+
+# Reference SQL (DuckDB dialect) for the key-share report: exact counts of
+# keyed records, reporting keys with at least 1% of them.
+HEAVY_HITTERS_SQL = """
+WITH keyed AS (SELECT decode(key) AS key_uid FROM topic_records WHERE key IS NOT NULL),
+     total AS (SELECT count(*) AS n FROM keyed)
+SELECT key_uid, count(*) AS records, count(*) / any_value(total.n) AS share
+FROM keyed, total
+GROUP BY key_uid
+HAVING count(*) >= 0.01 * any_value(total.n)
+"""

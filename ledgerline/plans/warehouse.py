@@ -108,3 +108,56 @@ def latest_card_snapshot(spark: SparkSession, tables_dir: str, target: str | Non
     """Merge the card extract into a table of each card's latest state."""
     cards = warehouse_table(spark, tables_dir, "card_info")
     return merge_latest(spark, cards, target or fresh_dir(spark, "card-latest"), "card_no", ["etl_dt"])
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) stating
+# what the warehouse queries return; the test suite compares each query with it.
+
+DEPOSIT_MIX_SQL = """
+SELECT product,
+       count(bal) AS holders,
+       CAST(coalesce(sum(bal), 0) AS DECIMAL(28,2)) AS total,
+       CASE WHEN count(bal) > 0 THEN CAST(sum(bal) AS DOUBLE) / count(bal) END AS average
+FROM (
+    SELECT 'demand_bal' AS product, CASE WHEN demand_bal > 0 THEN demand_bal END AS bal FROM asset_info
+    UNION ALL SELECT 'term_3m_bal', CASE WHEN term_3m_bal > 0 THEN term_3m_bal END FROM asset_info
+    UNION ALL SELECT 'term_6m_bal', CASE WHEN term_6m_bal > 0 THEN term_6m_bal END FROM asset_info
+    UNION ALL SELECT 'term_1y_bal', CASE WHEN term_1y_bal > 0 THEN term_1y_bal END FROM asset_info
+    UNION ALL SELECT 'term_3y_bal', CASE WHEN term_3y_bal > 0 THEN term_3y_bal END FROM asset_info
+) AS balances
+GROUP BY product
+"""
+
+DISTINCT_CARD_ROWS_SQL = "SELECT DISTINCT * FROM card_info"
+
+COMPLETE_CARD_ROWS_SQL = """
+SELECT * FROM card_info
+WHERE uid IS NOT NULL AND card_no IS NOT NULL AND acct_no IS NOT NULL AND cust_name IS NOT NULL
+  AND prod_code IS NOT NULL AND card_sts IS NOT NULL AND open_date IS NOT NULL
+  AND cred_limit IS NOT NULL AND bal IS NOT NULL AND risk_score IS NOT NULL
+  AND NOT isnan(risk_score) AND segment IS NOT NULL AND etl_dt IS NOT NULL
+"""
+
+LATEST_ASSET_SNAPSHOT_SQL = """
+SELECT DISTINCT a.*
+FROM asset_info AS a
+JOIN (SELECT uid, max(etl_dt) AS etl_dt FROM asset_info GROUP BY uid) AS newest
+  ON a.uid = newest.uid AND a.etl_dt = newest.etl_dt
+"""
+
+CARD_COLUMN_NULLS_SQL = """
+SELECT 'uid' AS column_name, count(*) FILTER (WHERE uid IS NULL) AS nulls,
+       count(*) FILTER (WHERE uid = '') AS empties, 0 AS nans FROM card_info
+UNION ALL SELECT 'card_no', count(*) FILTER (WHERE card_no IS NULL), count(*) FILTER (WHERE card_no = ''), 0 FROM card_info
+UNION ALL SELECT 'acct_no', count(*) FILTER (WHERE acct_no IS NULL), count(*) FILTER (WHERE acct_no = ''), 0 FROM card_info
+UNION ALL SELECT 'cust_name', count(*) FILTER (WHERE cust_name IS NULL), count(*) FILTER (WHERE cust_name = ''), 0 FROM card_info
+UNION ALL SELECT 'prod_code', count(*) FILTER (WHERE prod_code IS NULL), count(*) FILTER (WHERE prod_code = ''), 0 FROM card_info
+UNION ALL SELECT 'card_sts', count(*) FILTER (WHERE card_sts IS NULL), count(*) FILTER (WHERE card_sts = ''), 0 FROM card_info
+UNION ALL SELECT 'open_date', count(*) FILTER (WHERE open_date IS NULL), count(*) FILTER (WHERE open_date = ''), 0 FROM card_info
+UNION ALL SELECT 'cred_limit', count(*) FILTER (WHERE cred_limit IS NULL), 0, 0 FROM card_info
+UNION ALL SELECT 'bal', count(*) FILTER (WHERE bal IS NULL), 0, 0 FROM card_info
+UNION ALL SELECT 'risk_score', count(*) FILTER (WHERE risk_score IS NULL), 0,
+       count(*) FILTER (WHERE isnan(risk_score)) FROM card_info
+UNION ALL SELECT 'segment', count(*) FILTER (WHERE segment IS NULL), count(*) FILTER (WHERE segment = ''), 0 FROM card_info
+UNION ALL SELECT 'etl_dt', count(*) FILTER (WHERE etl_dt IS NULL), count(*) FILTER (WHERE etl_dt = ''), 0 FROM card_info
+"""
