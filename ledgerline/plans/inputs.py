@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators.envelopes import classify_messages, project_event
+from ledgerline.plans.registry import schema, table_name
 from ledgerline.session import configure
 from ledgerline.sources.topic import TopicRef, read_records, spread
 from ledgerline.sources.warehouse import read_source_table
@@ -31,9 +32,26 @@ def classified(spark: SparkSession, tables_dir: str) -> DataFrame:
     return classify_messages(records(spark, tables_dir))
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
+
+
 def detail_rows(spark: SparkSession, tables_dir: str, event_type: str,
                 keep: Iterable[str] = ()) -> DataFrame:
-    """Rows of one detail table, as the ingest job writes them."""
+    """Rows of one detail table, as the ingest job writes them.
+
+    When the folder already holds the loaded table (``dm_v_tr_<type>_mx``, as
+    the ingest job writes it), the typed Parquet table is read: reports then
+    scan only the columns they use and parse no JSON. Otherwise the rows are
+    derived from the topic. Record columns (``keep``) exist only in the topic.
+    """
+    keep = tuple(keep)
+    loaded_table = f"{tables_dir.rstrip('/')}/{table_name(event_type)}"
+    if not keep and _exists(spark, loaded_table):
+        configure(spark)
+        return spark.read.parquet(loaded_table).select(*[f.name for f in schema(event_type).fields])
     return project_event(classified(spark, tables_dir), event_type, keep=keep)
 
 

@@ -148,3 +148,16 @@ def test_stream_monitors_equal_batch(spark, scratch, recs):
     await_done(monitors.hourly_reject_counts_stream(spark, topic_ref(PATH), out, os.path.join(scratch, "c3")))
     got = {(r.window_start, r.reason): r.rejects for r in spark.read.parquet(out).collect()}
     assert got == dict(rej)
+
+
+def test_reports_read_loaded_tables(spark, scratch):
+    """A folder holding ingested detail tables is reported from those tables."""
+    import shutil
+    folder = os.path.join(scratch, "tables")
+    os.makedirs(folder)
+    shutil.copy(f"{PATH}/topic_records.parquet", folder)
+    ingest.ingest_events(spark, topic_ref(folder), folder, os.path.join(scratch, "ck"))
+    from_tables = reports.card_totals_by_type(spark, folder)
+    plan = from_tables._jdf.queryExecution().executedPlan().toString()
+    assert "parseJson" not in plan
+    assert {tuple(r) for r in from_tables.collect()} == {tuple(r) for r in reports.card_totals_by_type(spark, PATH).collect()}
