@@ -41,15 +41,14 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
         nb = (adj.join(labels.withColumnRenamed("v", "b"), "b")
               .groupBy("a").agg(F.min("label").alias("nb_label")))
         step = (labels.join(nb.withColumnRenamed("a", "v"), "v", "left")
-                .select("v", F.least("label", F.coalesce("nb_label", "label")).alias("label")))
+                .select("v", F.col("label").alias("old"),
+                        F.least("label", F.coalesce("nb_label", "label")).alias("label")))
         parent = step.select(F.col("v").alias("label"), F.col("label").alias("grand"))
         jumped = (step.join(parent, "label", "left")
-                  .select("v", F.least("label", F.coalesce("grand", "label")).alias("label"))
+                  .select("v", "old", F.least("label", F.coalesce("grand", "label")).alias("label"))
                   .checkpoint())
-        changed = (jumped.join(labels.withColumnRenamed("label", "old"), "v")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = jumped
-        if changed == 0:
+        labels = jumped.select("v", "label")
+        if jumped.where(F.col("label") != F.col("old")).limit(1).count() == 0:
             return labels.select(F.col("v").alias("vertex"), F.col("label").alias("component"))
     raise RuntimeError(f"components did not converge in {max_rounds} rounds")
 
