@@ -140,27 +140,29 @@ def conversion_failures(classified: DataFrame, types: Iterable[str] = EVENT_TYPE
     """Count present, non-null body values that do not convert to their column type.
 
     Returns (target_table, column_name, failures) for every column with at
-    least one failure. All types are counted in one pass with one aggregation
-    (partial counts per task, a single-row final merge); the counts are then
-    unpivoted. STRING columns never fail.
+    least one failure. Each row checks only its own type's typed columns and
+    emits the names of the failing ones; the few emitted names are then
+    counted with partial aggregation. STRING columns never fail.
     """
     b = F.col("event_body")
-    names = []
-    counters = []
+    et = F.col("event_type")
+    failing = None
     for t in types:
-        for f in schema(t).fields:
-            if isinstance(f.dataType, T.StringType):
-                continue
-            name = f"{table_name(t)}.{f.name}"
-            names.append(name)
-            counters.append(F.count_if((F.col("event_type") == t)
-                                       & conversion_failed(b, f.name, f.dataType)).alias(name))
-    counts = loaded(classified).agg(*counters)
-    long = counts.unpivot([], [F.col(f"`{n}`") for n in names], "cell", "failures")
-    return (long.where(F.col("failures") > 0)
-            .select(F.substring_index("cell", ".", 1).alias("target_table"),
-                    F.substring_index("cell", ".", -1).alias("column_name"),
-                    F.col("failures").cast("bigint").alias("failures")))
+        typed = [f for f in schema(t).fields if not isinstance(f.dataType, T.StringType)]
+        if not typed:
+            continue
+        names = F.array(*[F.when(conversion_failed(b, f.name, f.dataType), F.lit(f.name))
+                          for f in typed])
+        failing = (F.when(et == F.lit(t), names) if failing is None
+                   else failing.when(et == F.lit(t), names))
+    if failing is None:
+        failing = F.array().cast("array<string>")
+    names_col = F.filter(failing, lambda n: n.isNotNull())
+    return (loaded(classified)
+            .select(F.concat(F.lit("dm_v_tr_"), et, F.lit("_mx")).alias("target_table"),
+                    F.explode(names_col).alias("column_name"))
+            .groupBy("target_table", "column_name")
+            .agg(F.count(F.lit(1)).alias("failures")))
 
 
 class _RawNumber(str):

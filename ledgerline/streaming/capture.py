@@ -28,15 +28,25 @@ def manifest_folder(archive: str) -> str:
     return f"{archive.rstrip('/')}/_manifest"
 
 
+# Lines per archive file of one micro-batch; small batches get one file per route.
+LINES_PER_FILE = 5_000_000
+
+
 def _capture_batch(archive: str, key: str, wanted: bytes):
     def write(batch: DataFrame, batch_id: int) -> None:
         routed = captured_records(batch, key, wanted).persist()
-        for route in ROUTES:
-            write_lines(routed.where(F.col("route") == F.lit(route)),
-                        f"{route_folder(archive, route)}/batch_id={batch_id}")
-        (routed.groupBy("route").agg(F.count(F.lit(1)).alias("records"))
-         .write.mode("overwrite").parquet(f"{manifest_folder(archive)}/batch_id={batch_id}"))
-        routed.unpersist()
+        try:
+            counts = {r[0]: r[1] for r in routed.groupBy("route").count().collect()}
+            for route in ROUTES:
+                files = max(1, -(-counts.get(route, 0) // LINES_PER_FILE))
+                write_lines(routed.where(F.col("route") == F.lit(route)).coalesce(files),
+                            f"{route_folder(archive, route)}/batch_id={batch_id}")
+            manifest = batch.sparkSession.createDataFrame(
+                sorted(counts.items()), "route string, records bigint")
+            manifest.coalesce(1).write.mode("overwrite").parquet(
+                f"{manifest_folder(archive)}/batch_id={batch_id}")
+        finally:
+            routed.unpersist()
     return write
 
 
