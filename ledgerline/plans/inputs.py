@@ -7,9 +7,11 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerline.operators.envelopes import classify_messages, project_event
-from ledgerline.plans.registry import schema, table_name
+from ledgerline.functions.json_values import coerce_field
+from ledgerline.plans.registry import EVENT_TYPES, schema, table_name
 from ledgerline.session import configure
 from ledgerline.sources.topic import TopicRef, read_records, spread
 from ledgerline.sources.warehouse import read_source_table
@@ -38,23 +40,84 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
 
 
+def _loaded_path(tables_dir: str, event_type: str) -> str:
+    return f"{tables_dir.rstrip('/')}/{table_name(event_type)}"
+
+
+def holds_loaded_tables(spark: SparkSession, tables_dir: str) -> bool:
+    """True when the folder holds detail tables as the ingest job writes them."""
+    return any(_exists(spark, _loaded_path(tables_dir, t)) for t in EVENT_TYPES)
+
+
+def _read_loaded(spark: SparkSession, tables_dir: str, event_type: str) -> DataFrame:
+    layout = schema(event_type)
+    path = _loaded_path(tables_dir, event_type)
+    if not _exists(spark, path):
+        return spark.createDataFrame([], layout)
+    return spark.read.parquet(path).select(*[f.name for f in layout.fields])
+
+
 def detail_rows(spark: SparkSession, tables_dir: str, event_type: str,
                 keep: Iterable[str] = ()) -> DataFrame:
     """Rows of one detail table, as the ingest job writes them.
 
-    When the folder already holds the loaded table (``dm_v_tr_<type>_mx``, as
-    the ingest job writes it), the typed Parquet table is read: reports then
+    When the folder holds loaded detail tables (``dm_v_tr_<type>_mx``, as the
+    ingest job writes them), the typed Parquet table is read: reports then
     scan only the columns they use and parse no JSON. Otherwise the rows are
     derived from the topic. Record columns (``keep``) exist only in the topic.
     """
     keep = tuple(keep)
-    loaded_table = f"{tables_dir.rstrip('/')}/{table_name(event_type)}"
-    if not keep and _exists(spark, loaded_table):
+    if not keep and holds_loaded_tables(spark, tables_dir):
         configure(spark)
-        return spark.read.parquet(loaded_table).select(*[f.name for f in schema(event_type).fields])
+        return _read_loaded(spark, tables_dir, event_type)
     return project_event(classified(spark, tables_dir), event_type, keep=keep)
 
 
+def _column_type(column: str, types: Iterable[str]) -> T.DataType:
+    for t in types:
+        if column in schema(t).fieldNames():
+            return schema(t)[column].dataType
+    raise KeyError(f"no layout of {list(types)} has column {column!r}")
+
+
+def typed_rows(spark: SparkSession, tables_dir: str, types: Iterable[str],
+               columns: Iterable[str]) -> DataFrame:
+    """(event_type, *columns) over the detail rows of several event types.
+
+    Loaded detail tables are read and unioned when the folder holds them;
+    otherwise the rows come from one pass over the topic, parsing each
+    message once for all types. A column missing from a type's layout is
+    NULL for that type.
+    """
+    types = tuple(types)
+    columns = tuple(columns)
+    dtypes = {c: _column_type(c, types) for c in columns}
+    if holds_loaded_tables(spark, tables_dir):
+        configure(spark)
+        parts = []
+        for t in types:
+            names = schema(t).fieldNames()
+            df = _read_loaded(spark, tables_dir, t)
+            parts.append(df.select(F.lit(t).alias("event_type"),
+                                   *[(F.col(c) if c in names else F.lit(None).cast(dtypes[c])).alias(c)
+                                     for c in columns]))
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
+    c = classified(spark, tables_dir)
+    rows = c.where(F.col("reject_reason").isNull() & F.col("event_type").isin(*types))
+    body = F.col("event_body")
+    cols = []
+    for col in columns:
+        having = [t for t in types if col in schema(t).fieldNames()]
+        value = coerce_field(body, col, dtypes[col])
+        if len(having) < len(types):
+            value = F.when(F.col("event_type").isin(*having), value)
+        cols.append(value.alias(col))
+    return rows.select("event_type", *cols)
+
+
 def warehouse_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     configure(spark)
     return read_source_table(spark, tables_dir, name)

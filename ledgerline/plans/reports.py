@@ -11,14 +11,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ledgerline.functions.dates import event_time, text_date
-from ledgerline.functions.json_values import coerce_field
 from ledgerline.operators.envelopes import loaded
 from ledgerline.operators.graphs import connected_components, with_component_sizes
 from ledgerline.operators.sessions import sessionize
-from ledgerline.plans.inputs import classified, detail_rows, records, sum_or_zero
+from ledgerline.plans.inputs import detail_rows, records, typed_rows
 from ledgerline.plans.registry import EVENT_TYPES
 
 
@@ -133,15 +131,10 @@ def duebill_overdue_by_class(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _loan_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Contract and duebill rows from one read: (kind, uid, contract_no, receipt_no, bal, dlay_days)."""
-    c = loaded(classified(spark, tables_dir)).where(F.col("event_type").isin("contract", "duebill"))
-    b = F.col("event_body")
-    return c.select(F.col("event_type").alias("kind"),
-                    coerce_field(b, "uid", T.StringType()).alias("uid"),
-                    coerce_field(b, "contract_no", T.StringType()).alias("contract_no"),
-                    coerce_field(b, "receipt_no", T.StringType()).alias("receipt_no"),
-                    coerce_field(b, "bal", T.DecimalType(18, 2)).alias("bal"),
-                    coerce_field(b, "dlay_days", T.IntegerType()).alias("dlay_days"))
+    """Contract and duebill rows: (kind, uid, contract_no, receipt_no, bal, dlay_days)."""
+    return typed_rows(spark, tables_dir, ("contract", "duebill"),
+                      ["uid", "contract_no", "receipt_no", "bal", "dlay_days"]) \
+        .withColumnRenamed("event_type", "kind")
 
 
 def loan_exposure_per_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -172,10 +165,7 @@ def duebills_without_contract(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def repayments_per_account(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Loan principal (huanb) and interest (huanx) repaid per account."""
-    c = loaded(classified(spark, tables_dir)).where(F.col("event_type").isin("huanb", "huanx"))
-    b = F.col("event_body")
-    rows = c.select("event_type", coerce_field(b, "acct_no", T.StringType()).alias("acct_no"),
-                    coerce_field(b, "tran_amt", T.DecimalType(18, 2)).alias("tran_amt")) \
+    rows = typed_rows(spark, tables_dir, ("huanb", "huanx"), ["acct_no", "tran_amt"]) \
         .where(F.col("acct_no").isNotNull())
     zero = F.lit(0).cast("decimal(28,2)")
     return rows.groupBy("acct_no").agg(
@@ -213,12 +203,8 @@ def toll_totals_by_place(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ebank_status_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Online (grwy) and mobile (sjyh) banking per source, channel and status."""
-    c = loaded(classified(spark, tables_dir)).where(F.col("event_type").isin("grwy", "sjyh"))
-    b = F.col("event_body")
-    rows = c.select(F.col("event_type").alias("source"),
-                    coerce_field(b, "mch_channel", T.StringType()).alias("mch_channel"),
-                    coerce_field(b, "tran_sts", T.StringType()).alias("tran_sts"),
-                    coerce_field(b, "tran_amt", T.DecimalType(18, 2)).alias("tran_amt"))
+    rows = typed_rows(spark, tables_dir, ("grwy", "sjyh"), ["mch_channel", "tran_sts", "tran_amt"]) \
+        .withColumnRenamed("event_type", "source")
     failed = F.col("tran_sts").isNotNull() & (F.col("tran_sts") != F.lit("0"))
     return rows.groupBy("source", "mch_channel", "tran_sts").agg(
         _rows().alias("n"), F.sum("tran_amt").alias("total_amt"), F.count_if(failed).alias("failed"))
@@ -258,20 +244,15 @@ def transfers_by_payee_bank(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def customer_event_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per customer, loaded events of each of the fourteen types and their total."""
-    c = loaded(classified(spark, tables_dir))
-    rows = c.select("event_type", coerce_field(F.col("event_body"), "uid", T.StringType()).alias("uid")) \
-        .where(F.col("uid").isNotNull())
+    rows = typed_rows(spark, tables_dir, EVENT_TYPES, ["uid"]).where(F.col("uid").isNotNull())
     counts = [F.count_if(F.col("event_type") == F.lit(t)).alias(f"n_{t}") for t in EVENT_TYPES]
     return rows.groupBy("uid").agg(*counts, _rows().alias("total"))
 
 
 def ebank_sessions(spark: SparkSession, tables_dir: str, idle_minutes: int = 30) -> DataFrame:
     """Online and mobile banking activity per customer grouped into sessions."""
-    c = loaded(classified(spark, tables_dir)).where(F.col("event_type").isin("grwy", "sjyh"))
-    b = F.col("event_body")
-    ts = event_time(coerce_field(b, "tran_date", T.StringType()),
-                    coerce_field(b, "tran_time", T.StringType()))
-    rows = c.select(coerce_field(b, "uid", T.StringType()).alias("uid"), ts.alias("ts")) \
+    rows = typed_rows(spark, tables_dir, ("grwy", "sjyh"), ["uid", "tran_date", "tran_time"])
+    rows = rows.select("uid", event_time(F.col("tran_date"), F.col("tran_time")).alias("ts")) \
         .where(F.col("uid").isNotNull() & F.col("ts").isNotNull())
     return sessionize(rows, "uid", "ts", gap_seconds=idle_minutes * 60)
 
@@ -292,14 +273,12 @@ def heavy_hitter_customers(spark: SparkSession, tables_dir: str, share: float =
 
 def transfer_account_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Connected components of the transfer network (dsf payer-payee, sa account-counterparty)."""
-    c = loaded(classified(spark, tables_dir)).where(F.col("event_type").isin("dsf", "sa"))
-    b = F.col("event_body")
-    s = T.StringType()
+    rows = typed_rows(spark, tables_dir, ("dsf", "sa"),
+                      ["payer_acct_no", "payee_acct_no", "acct_no", "oppo_acct_no"])
     is_dsf = F.col("event_type") == F.lit("dsf")
-    src = F.when(is_dsf, coerce_field(b, "payer_acct_no", s)).otherwise(coerce_field(b, "acct_no", s))
-    dst = F.when(is_dsf, coerce_field(b, "payee_acct_no", s)).otherwise(
-        coerce_field(b, "oppo_acct_no", s))
-    edges = c.select(src.alias("src"), dst.alias("dst")).where(
+    src = F.when(is_dsf, F.col("payer_acct_no")).otherwise(F.col("acct_no"))
+    dst = F.when(is_dsf, F.col("payee_acct_no")).otherwise(F.col("oppo_acct_no"))
+    edges = rows.select(src.alias("src"), dst.alias("dst")).where(
         F.col("src").isNotNull() & F.col("dst").isNotNull())
     comps = with_component_sizes(connected_components(edges))
     return comps.select(F.col("vertex").alias("acct_no"), "component", "size")

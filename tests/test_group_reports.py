@@ -1,7 +1,6 @@
 """Group-by reports checked against plain-Python grouping of brute-force detail rows."""
 
 import collections
-from decimal import Decimal
 
 import pytest
 

@@ -150,14 +150,24 @@ def test_stream_monitors_equal_batch(spark, scratch, recs):
     assert got == dict(rej)
 
 
+LOADED_TABLE_REPORTS = ["card_totals_by_type", "latest_account_balance", "loan_exposure_per_customer",
+                        "duebills_without_contract", "repayments_per_account", "ebank_status_by_channel",
+                        "customer_event_profile", "ebank_sessions", "transfer_account_components",
+                        "toll_totals_by_place"]
+
+
 def test_reports_read_loaded_tables(spark, scratch):
-    """A folder holding ingested detail tables is reported from those tables."""
+    """A folder holding ingested detail tables is reported from those tables,
+    with the same results as from the topic."""
     import shutil
     folder = os.path.join(scratch, "tables")
     os.makedirs(folder)
     shutil.copy(f"{PATH}/topic_records.parquet", folder)
     ingest.ingest_events(spark, topic_ref(folder), folder, os.path.join(scratch, "ck"))
-    from_tables = reports.card_totals_by_type(spark, folder)
-    plan = from_tables._jdf.queryExecution().executedPlan().toString()
-    assert "parseJson" not in plan
-    assert {tuple(r) for r in from_tables.collect()} == {tuple(r) for r in reports.card_totals_by_type(spark, PATH).collect()}
+    for name in LOADED_TABLE_REPORTS:
+        from_tables = getattr(reports, name)(spark, folder)
+        plan = from_tables._jdf.queryExecution().executedPlan().toString()
+        assert "parseJson" not in plan, name
+        got = collections.Counter(tuple(r) for r in from_tables.collect())
+        exp = collections.Counter(tuple(r) for r in getattr(reports, name)(spark, PATH).collect())
+        assert got == exp, name
