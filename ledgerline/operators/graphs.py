@@ -29,22 +29,24 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
 
     ``edges`` may hold both directions, repeats and self-loops. No round
     gathers a whole component or a vertex's neighbourhood in one place: all
-    steps are joins and partial aggregations keyed by vertex.
+    steps are joins and partial aggregations keyed by vertex. A self-loop on
+    every vertex lets one join and one aggregation give each vertex both its
+    old label and the smallest label around it; a second join does the jump.
     """
     spark = edges.sparkSession
     shared_dir(spark)
-    adj = _undirected(edges, src, dst).checkpoint()
-    labels = (adj.groupBy("a").agg(F.min("b").alias("m"))
-              .select(F.col("a").alias("v"), F.least("a", "m").alias("label"))
-              .checkpoint())
+    und = _undirected(edges, src, dst)
+    vertices = und.select("a").distinct()
+    adj = und.unionByName(vertices.select("a", F.col("a").alias("b"))).distinct().checkpoint()
+    labels = (adj.groupBy("a").agg(F.min("b").alias("label"))
+              .select(F.col("a").alias("v"), "label").checkpoint())
     for _ in range(max_rounds):
-        nb = (adj.join(labels.withColumnRenamed("v", "b"), "b")
-              .groupBy("a").agg(F.min("label").alias("nb_label")))
-        step = (labels.join(nb.withColumnRenamed("a", "v"), "v", "left")
-                .select("v", F.col("label").alias("old"),
-                        F.least("label", F.coalesce("nb_label", "label")).alias("label")))
-        parent = step.select(F.col("v").alias("label"), F.col("label").alias("grand"))
-        jumped = (step.join(parent, "label", "left")
+        around = (adj.join(labels.withColumnRenamed("v", "b"), "b")
+                  .groupBy("a").agg(F.min("label").alias("label"),
+                                    F.max(F.when(F.col("a") == F.col("b"), F.col("label"))).alias("old"))
+                  .withColumnRenamed("a", "v"))
+        parent = around.select(F.col("v").alias("label"), F.col("label").alias("grand"))
+        jumped = (around.join(parent, "label", "left")
                   .select("v", "old", F.least("label", F.coalesce("grand", "label")).alias("label"))
                   .checkpoint())
         labels = jumped.select("v", "label")
