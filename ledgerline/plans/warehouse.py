@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from ledgerline.operators.cleaning import (clean_table, column_null_profile as null_profile,
                                            dedup_rows, drop_null_rows as drop_nulls,
                                            strip_column_prefix)
-from ledgerline.operators.snapshots import merge_latest
+from ledgerline.operators.snapshots import latest_per_key, merge_latest
 from ledgerline.plans.inputs import warehouse_table
 from ledgerline.session import configure, fresh_dir
 from ledgerline.sources.warehouse import TableStore, append_table, scan_table
@@ -98,6 +98,34 @@ def deposit_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return deposit_mix_of(warehouse_table(spark, tables_dir, "asset_info"))
 
 
+def deposit_mix_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deposit products compared over each customer's latest snapshot only, so a
+    customer with several snapshots counts once per product."""
+    assets = warehouse_table(spark, tables_dir, "asset_info")
+    return deposit_mix_of(latest_per_key(assets, "uid", ["etl_dt"]))
+
+
+def card_utilization_of(cards: DataFrame) -> DataFrame:
+    """Per customer segment (NULL and '' as they are), over each card's latest state:
+    cards, active cards (status 'A'), total limit, total balance and utilization
+    (balance over limit, for cards with a positive limit)."""
+    latest = latest_per_key(cards, "card_no", ["etl_dt"])
+    with_limit = F.col("cred_limit") > 0
+    used = F.sum(F.when(with_limit, F.col("bal")))
+    limit = F.sum(F.when(with_limit, F.col("cred_limit")))
+    return latest.groupBy("segment").agg(
+        F.count(F.lit(1)).alias("cards"),
+        F.count_if(F.col("card_sts") == F.lit("A")).alias("active_cards"),
+        F.sum("cred_limit").alias("total_limit"),
+        F.sum("bal").alias("total_bal"),
+        (used.cast("double") / limit.cast("double")).alias("utilization"))
+
+
+def card_utilization_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Card holdings and credit utilization per customer segment."""
+    return card_utilization_of(warehouse_table(spark, tables_dir, "card_info"))
+
+
 def latest_asset_snapshot(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Merge the asset extract into a table of each customer's latest snapshot."""
     assets = warehouse_table(spark, tables_dir, "asset_info")

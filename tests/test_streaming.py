@@ -171,3 +171,19 @@ def test_reports_read_loaded_tables(spark, scratch):
         got = collections.Counter(tuple(r) for r in from_tables.collect())
         exp = collections.Counter(tuple(r) for r in getattr(reports, name)(spark, PATH).collect())
         assert got == exp, name
+
+
+def test_ingest_into_jdbc_tables(spark, scratch):
+    """Detail tables appended over JDBC (embedded, in-process Derby)."""
+    import uuid
+    from ledgerline.sources.warehouse import TableStore, scan_table
+    url = f"jdbc:derby:memory:dm{uuid.uuid4().hex[:8]};create=true"
+    store = TableStore.jdbc(url, driver="org.apache.derby.jdbc.EmbeddedDriver")
+    path = tables("sf0.001")
+    ingest.ingest_events(spark, topic_ref(path), store, os.path.join(scratch, "ck"))
+    for t in ("djk", "contract", "sa"):
+        got = collections.Counter(tuple(r) for r in scan_table(spark, store, table_name(t)).collect())
+        exp = collections.Counter(tuple(r) for r in getattr(loads, f"load_{t}_details")(spark, path).collect())
+        assert got == exp, t
+    rej = scan_table(spark, store, "rejects")
+    assert rej.count() == loads.message_rejects(spark, path).count()
