@@ -19,6 +19,7 @@ from ledgerline.operators.routing import ROUTE_HEADER, SPECIAL_VALUE, captured_r
 from ledgerline.session import configure
 from ledgerline.sources.archive import read_lines, route_folder, write_lines
 from ledgerline.sources.topic import TopicRef, read_records_stream, write_topic
+from ledgerline.sources.paths import batch_ids, require_fresh_output
 from ledgerline.streaming.runs import await_done
 
 ROUTES = ("normal", "special")
@@ -57,6 +58,8 @@ def start_capture(spark: SparkSession, source: TopicRef, archive: str, checkpoin
                   key: str = ROUTE_HEADER, wanted: bytes = SPECIAL_VALUE) -> StreamingQuery:
     """Start the capture stream (source topic -> line archive)."""
     configure(spark)
+    require_fresh_output(spark, checkpoint, archive,
+                         lambda a: bool(batch_ids(spark, manifest_folder(a))))
     stream = read_records_stream(spark, source, max_records_per_trigger, max_files_per_trigger)
     writer = (stream.select("value", "headers").writeStream
               .foreachBatch(_capture_batch(archive, key, wanted))

@@ -1,7 +1,8 @@
 """Running aggregates over the message stream.
 
 Each query keeps its aggregate state in the checkpoint and, at every trigger,
-replaces its output folder with the complete current result. The state is
+writes the complete current result to ``<output>/batch_id=<n>``;
+:func:`read_current` reads the newest one. The state is
 one row per key (transaction type, or hour window and type), so it stays
 small however long the stream runs, and late records still count in their
 own window.
@@ -16,14 +17,18 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerline.operators.envelopes import classify_messages, project_event
 from ledgerline.plans.reports import card_totals
 from ledgerline.session import configure
+from ledgerline.sources.paths import batch_ids, require_fresh_output
 from ledgerline.sources.topic import TopicRef, read_records_stream
 from ledgerline.streaming.runs import await_done
 
 
 def _complete_to_folder(agg: DataFrame, output: str, checkpoint: str,
                         processing_time: str | None) -> StreamingQuery:
+    spark = agg.sparkSession
+    require_fresh_output(spark, checkpoint, output, lambda o: bool(batch_ids(spark, o)))
     writer = (agg.writeStream.outputMode("complete")
-              .foreachBatch(lambda df, _: df.write.mode("overwrite").parquet(output))
+              .foreachBatch(lambda df, i: df.coalesce(1).write.mode("overwrite")
+                            .parquet(f"{output.rstrip('/')}/batch_id={i}"))
               .option("checkpointLocation", checkpoint))
     writer = (writer.trigger(processingTime=processing_time) if processing_time
               else writer.trigger(availableNow=True))
@@ -70,3 +75,11 @@ def hourly_reject_counts_stream(spark: SparkSession, source: TopicRef, output: s
 
 def run_to_end(query: StreamingQuery) -> StreamingQuery:
     return await_done(query)
+
+
+def read_current(spark: SparkSession, output: str) -> DataFrame:
+    """The complete result of the latest trigger written to ``output``."""
+    ids = batch_ids(spark, output)
+    if not ids:
+        raise FileNotFoundError(f"no results under {output}")
+    return spark.read.parquet(f"{output.rstrip('/')}/batch_id={ids[-1]}")

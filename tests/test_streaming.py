@@ -129,7 +129,7 @@ def test_ingest_resume_and_rate_limit(spark, scratch):
 def test_stream_monitors_equal_batch(spark, scratch, recs):
     out = os.path.join(scratch, "totals")
     await_done(monitors.card_totals_stream(spark, topic_ref(PATH), out, os.path.join(scratch, "c1")))
-    got = {tuple(r) for r in spark.read.parquet(out).collect()}
+    got = {tuple(r) for r in monitors.read_current(spark, out).collect()}
     assert got == {tuple(r) for r in reports.card_totals_by_type(spark, PATH).collect()}
     out = os.path.join(scratch, "hourly")
     await_done(monitors.hourly_type_counts_stream(spark, topic_ref(PATH), out, os.path.join(scratch, "c2")))
@@ -142,11 +142,11 @@ def test_stream_monitors_equal_batch(spark, scratch, recs):
             exp[(hour, et)] += 1
         else:
             rej[(hour, reason)] += 1
-    got = {(r.window_start, r.event_type): r.messages for r in spark.read.parquet(out).collect()}
+    got = {(r.window_start, r.event_type): r.messages for r in monitors.read_current(spark, out).collect()}
     assert got == dict(exp)
     out = os.path.join(scratch, "rejects")
     await_done(monitors.hourly_reject_counts_stream(spark, topic_ref(PATH), out, os.path.join(scratch, "c3")))
-    got = {(r.window_start, r.reason): r.rejects for r in spark.read.parquet(out).collect()}
+    got = {(r.window_start, r.reason): r.rejects for r in monitors.read_current(spark, out).collect()}
     assert got == dict(rej)
 
 
@@ -187,3 +187,15 @@ def test_ingest_into_jdbc_tables(spark, scratch):
         assert got == exp, t
     rej = scan_table(spark, store, "rejects")
     assert rej.count() == loads.message_rejects(spark, path).count()
+
+
+def test_new_checkpoint_refuses_used_target(spark, scratch):
+    target = os.path.join(scratch, "t")
+    path = tables("sf0.001")
+    ingest.ingest_events(spark, topic_ref(path), target, os.path.join(scratch, "ck1"))
+    with pytest.raises(ValueError):
+        ingest.start_ingest(spark, topic_ref(path), target, os.path.join(scratch, "ck2"))
+    archive = os.path.join(scratch, "a")
+    capture.capture_topic(spark, topic_ref(path), archive, os.path.join(scratch, "ck3"))
+    with pytest.raises(ValueError):
+        capture.start_capture(spark, topic_ref(path), archive, os.path.join(scratch, "ck4"))
