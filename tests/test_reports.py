@@ -223,3 +223,27 @@ def test_transfer_components(spark, recs):
     sizes = collections.Counter(comp.values())
     got = {r.acct_no: (r.component, r.size) for r in reports.transfer_account_components(spark, PATH).collect()}
     assert got == {v: (c, sizes[c]) for v, c in comp.items()}
+
+
+def test_ebank_sessions_on_loaded_rows(spark, recs):
+    events = collections.defaultdict(list)
+    for t in ("grwy", "sjyh"):
+        for r in brute.detail_rows(recs, t):
+            d, tm = _day(r["tran_date"]), r["tran_time"]
+            if r["uid"] is None or d is None or tm is None or not (len(tm) == 6 and tm.isdigit()):
+                continue
+            h, m, s = int(tm[:2]), int(tm[2:4]), int(tm[4:])
+            if h < 24 and m < 60 and s < 60:
+                events[r["uid"]].append(dt.datetime(d.year, d.month, d.day, h, m, s))
+    exp = []
+    for uid, ts in events.items():
+        ts.sort()
+        cur = [ts[0]]
+        for t in ts[1:]:
+            if (t - cur[-1]).total_seconds() > 1800:
+                exp.append((uid, cur[0], cur[-1], len(cur)))
+                cur = []
+            cur.append(t)
+        exp.append((uid, cur[0], cur[-1], len(cur)))
+    got = sorted(tuple(r) for r in reports.ebank_sessions(spark, PATH).collect())
+    assert got == sorted(exp)

@@ -199,3 +199,16 @@ def test_new_checkpoint_refuses_used_target(spark, scratch):
     capture.capture_topic(spark, topic_ref(path), archive, os.path.join(scratch, "ck3"))
     with pytest.raises(ValueError):
         capture.start_capture(spark, topic_ref(path), archive, os.path.join(scratch, "ck4"))
+
+
+def test_capture_replay_ingest_counts(spark, recs):
+    from ledgerline.plans import streams
+    exp = collections.Counter()
+    for r in recs:
+        if r["value"] is None or brute.header_route(r["headers"]) != "normal":
+            continue
+        for line in r["value"].decode("utf-8").split("\n"):
+            et, _, reason = brute.classify(line.encode("utf-8"))
+            exp[f"dm_v_tr_{et}_mx" if reason is None else f"reject:{reason}"] += 1
+    got = {r.target: r.rows for r in streams.capture_replay_ingest(spark, PATH).collect()}
+    assert got == dict(exp)
