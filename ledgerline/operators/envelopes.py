@@ -165,28 +165,7 @@ def conversion_failures(classified: DataFrame, types: Iterable[str] = EVENT_TYPE
             .agg(F.count(F.lit(1)).alias("failures")))
 
 
-class _RawNumber(str):
-    """A JSON number kept as its source text."""
-
-
-def _compact_json(value) -> str:
-    if isinstance(value, _RawNumber):
-        return str(value)
-    if isinstance(value, str):
-        return json.dumps(value, ensure_ascii=False)
-    if value is True:
-        return "true"
-    if value is False:
-        return "false"
-    if value is None:
-        return "null"
-    if isinstance(value, dict):
-        return "{" + ",".join(json.dumps(k, ensure_ascii=False) + ":" + _compact_json(v)
-                              for k, v in value.items()) + "}"
-    return "[" + ",".join(_compact_json(v) for v in value) + "]"
-
-
-_DECODER = json.JSONDecoder(parse_float=_RawNumber, parse_int=_RawNumber)
+_DECODER = json.JSONDecoder()
 
 
 def _body_text(message: str | None) -> str | None:
@@ -199,7 +178,7 @@ def _body_text(message: str | None) -> str | None:
         return None
     if not isinstance(doc, dict) or doc.get("eventBody") is None:
         return None
-    return _compact_json(doc["eventBody"])
+    return json.dumps(doc["eventBody"], ensure_ascii=False, separators=(",", ":"))
 
 
 @F.pandas_udf(T.StringType())
@@ -207,9 +186,10 @@ def body_json_text(messages: pd.Series) -> pd.Series:
     """``eventBody`` of each message as compact JSON text.
 
     Keys keep their original order, a repeated key collapses to its last
-    value and numbers keep their source digits. A VARIANT cannot give this
-    text because it stores object keys sorted, so this small Arrow-batched
-    helper re-reads the (already validated) message.
+    value (at its first position) and numbers are written in the standard
+    JSON form of their value. A VARIANT cannot give this text because it
+    stores object keys sorted, so this small Arrow-batched helper re-reads
+    the (already validated) message.
     """
     return messages.map(_body_text)
 

@@ -36,6 +36,13 @@ def parse(text):
     return doc, True
 
 
+def body_json(value: bytes) -> str:
+    """Compact JSON text of a message's body, numbers in their standard JSON form."""
+    text = value.decode("utf-8", "replace")
+    doc, _ = json.JSONDecoder().raw_decode(text, len(text) - len(text.lstrip(_WS)))
+    return json.dumps(doc["eventBody"], ensure_ascii=False, separators=(",", ":"))
+
+
 def compact(v):
     if isinstance(v, Raw):
         return str(v)

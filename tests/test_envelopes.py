@@ -151,7 +151,7 @@ def test_rejects_and_envelopes_match_brute_force(spark):
             text = None if r["value"] is None else r["value"].decode("utf-8", "replace")
             exp_rej[(r["partition"], r["offset"], text, reason)] += 1
         if reason in (None, "unknown_type"):
-            exp_env[(r["partition"], r["offset"], et, brute.compact(body))] += 1
+            exp_env[(r["partition"], r["offset"], et, brute.body_json(r["value"]))] += 1
     got_rej = collections.Counter(tuple(x) for x in loads.message_rejects(spark, path).collect())
     assert got_rej == exp_rej
     got_env = collections.Counter(tuple(x) for x in loads.extract_envelopes(spark, path).collect())
@@ -161,7 +161,7 @@ def test_rejects_and_envelopes_match_brute_force(spark):
 def test_body_text_keeps_key_order_and_last_duplicate(spark):
     recs = _records(spark, ['{"eventType":"djk","eventBody":{"z":1,"a":0.00,"z":"2","b":{"y":1,"x":2}}}'])
     row = extract_envelopes(recs, keep=("offset",)).collect()[0]
-    assert row.event_body == '{"z":"2","a":0.00,"b":{"y":1,"x":2}}'
+    assert row.event_body == '{"z":"2","a":0.0,"b":{"y":1,"x":2}}'
     assert json.loads(row.event_body) == {"z": "2", "a": 0.0, "b": {"y": 1, "x": 2}}
 
 
