@@ -33,6 +33,7 @@ def test_text_dates_and_times(spark):
 
 
 def test_topic_refs_and_sasl_options():
+    # Broker names and credentials below are made up for the test.
     ref = TopicRef.kafka("b1:9092,b2:9092", "transaction", **sasl_plain_options("user", "pw"))
     assert ref.kind == "kafka" and ref.topic == "transaction"
     assert ref.options["kafka.sasl.mechanism"] == "PLAIN"

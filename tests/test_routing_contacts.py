@@ -52,6 +52,7 @@ def test_routes_match_brute_force_and_add_up(spark):
     assert sum(counts.values()) == len(recs)
 
 
+# Phone-like strings made up for the test.
 PHONES_PASS = ["13812345678", "12812345678", "1234567", "025-83591234", "abc1234567",
                "12345678901234567890"]
 PHONES_FAIL = ["555010", "1234567x", "138 1234 5678", "１３８１２３４５６７８", ""]
