@@ -17,10 +17,14 @@ from pyspark.sql import functions as F
 from ledgerline.session import shared_dir
 
 
-def _undirected(edges: DataFrame, src: str, dst: str) -> DataFrame:
-    e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")) \
-        .where(F.col("a").isNotNull() & F.col("b").isNotNull())
-    return e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
+def _adjacency(edges: DataFrame, src: str, dst: str) -> DataFrame:
+    """(a, b) for both directions of every edge plus a self-loop on every vertex,
+    from one pass over the edges and one de-duplicating shuffle."""
+    s, d = F.col(src), F.col(dst)
+    pairs = F.array(F.struct(s.alias("a"), d.alias("b")), F.struct(d.alias("a"), s.alias("b")),
+                    F.struct(s.alias("a"), s.alias("b")), F.struct(d.alias("a"), d.alias("b")))
+    return (edges.where(s.isNotNull() & d.isNotNull())
+            .select(F.inline(pairs)).distinct())
 
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
@@ -35,9 +39,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
     """
     spark = edges.sparkSession
     shared_dir(spark)
-    und = _undirected(edges, src, dst)
-    vertices = und.select("a").distinct()
-    adj = und.unionByName(vertices.select("a", F.col("a").alias("b"))).distinct().checkpoint()
+    adj = _adjacency(edges, src, dst).checkpoint()
     labels = (adj.groupBy("a").agg(F.min("b").alias("label"))
               .select(F.col("a").alias("v"), "label").checkpoint())
     for _ in range(max_rounds):
