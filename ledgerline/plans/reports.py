@@ -130,6 +130,31 @@ def duebill_overdue_by_class(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.max("dlay_days").alias("max_dlay_days"))
 
 
+# Arrears buckets by days overdue: (label, lowest day, highest day); NULL days are 'unknown'.
+ARREARS_BUCKETS = (("current", None, 0), ("1-30", 1, 30), ("31-90", 31, 90),
+                   ("91-180", 91, 180), ("180+", 181, None))
+
+
+def arrears_bucket(days) -> "F.Column":
+    """Bucket label of a days-overdue column."""
+    out = F.when(days.isNull(), F.lit("unknown"))
+    for label, low, high in ARREARS_BUCKETS:
+        cond = F.lit(True)
+        if low is not None:
+            cond = cond & (days >= low)
+        if high is not None:
+            cond = cond & (days <= high)
+        out = out.when(cond, F.lit(label))
+    return out
+
+
+def loan_arrears_aging(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loan notes per ten-tier class and arrears bucket: notes, balance and overdue amount."""
+    d = detail_rows(spark, tables_dir, "duebill")
+    return d.groupBy("ten_class", arrears_bucket(F.col("dlay_days")).alias("bucket")).agg(
+        _rows().alias("notes"), F.sum("bal").alias("bal"), F.sum("dlay_amt").alias("dlay_amt"))
+
+
 def _loan_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Contract and duebill rows: (kind, uid, contract_no, receipt_no, bal, dlay_days)."""
     return typed_rows(spark, tables_dir, ("contract", "duebill"),

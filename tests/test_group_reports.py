@@ -31,7 +31,17 @@ def _month(r):
     return None if d is None else d.strftime("%Y-%m")
 
 
+def _bucket(days):
+    if days is None:
+        return "unknown"
+    for label, low, high in reports.ARREARS_BUCKETS:
+        if (low is None or days >= low) and (high is None or days <= high):
+            return label
+
+
 SPECS = {
+    "loan_arrears_aging": ("duebill", lambda r: (r["ten_class"], _bucket(r["dlay_days"])),
+                           lambda g: (len(g), _sum(x["bal"] for x in g), _sum(x["dlay_amt"] for x in g))),
     "payroll_by_employer": ("gzdf", lambda r: (r["ent_acct"],),
                             lambda g: (len(g), _distinct(g, "uid"), _sum(x["tran_amt"] for x in g))),
     "payroll_monthly": ("gzdf", lambda r: (_month(r),),
