@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.functions.phones import validate_phone as checked
 from ledgerline.operators import contacts as ops
 from ledgerline.operators.cleaning import drop_placeholders
 from ledgerline.operators.graphs import connected_components
@@ -33,8 +32,7 @@ def consolidate_contacts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def validate_phone(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every contact with ``checked_contact``: failing phones blanked."""
     c = warehouse_table(spark, tables_dir, "contact_info")
-    return c.select("uid", "con_type", "contact",
-                    checked(F.col("contact"), F.col("con_type")).alias("checked_contact"))
+    return ops.with_checked_contact(c).select("uid", "con_type", "contact", "checked_contact")
 
 
 def drop_placeholder_contacts(spark: SparkSession, tables_dir: str) -> DataFrame:

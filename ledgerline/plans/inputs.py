@@ -121,7 +121,3 @@ def typed_rows(spark: SparkSession, tables_dir: str, types: Iterable[str],
 def warehouse_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     configure(spark)
     return read_source_table(spark, tables_dir, name)
-
-
-def sum_or_zero(col: str):
-    return F.coalesce(F.sum(col), F.lit(0).cast("decimal(28,2)"))

@@ -19,7 +19,6 @@ from ledgerline.plans.reports import card_totals
 from ledgerline.session import configure
 from ledgerline.sources.paths import batch_ids, require_fresh_output
 from ledgerline.sources.topic import TopicRef, read_records_stream
-from ledgerline.streaming.runs import await_done
 
 
 def _complete_to_folder(agg: DataFrame, output: str, checkpoint: str,
@@ -73,10 +72,6 @@ def hourly_reject_counts_stream(spark: SparkSession, source: TopicRef, output: s
     return _complete_to_folder(agg, output, checkpoint, processing_time)
 
 
-def run_to_end(query: StreamingQuery) -> StreamingQuery:
-    return await_done(query)
-
-
 def read_current(spark: SparkSession, output: str) -> DataFrame:
     """The complete result of the latest trigger written to ``output``."""
     ids = batch_ids(spark, output)

@@ -212,3 +212,16 @@ def test_capture_replay_ingest_counts(spark, recs):
             exp[f"dm_v_tr_{et}_mx" if reason is None else f"reject:{reason}"] += 1
     got = {r.target: r.rows for r in streams.capture_replay_ingest(spark, PATH).collect()}
     assert got == dict(exp)
+
+
+def test_archive_lines_as_a_stream(spark, scratch):
+    from ledgerline.sources.archive import read_lines_stream
+    archive = os.path.join(scratch, "archive")
+    capture.capture_topic(spark, topic_ref(tables("sf0.001")), archive, os.path.join(scratch, "ck"))
+    out = os.path.join(scratch, "lines")
+    q = (read_lines_stream(spark, archive, "normal").writeStream
+         .foreachBatch(lambda df, i: df.write.mode("append").parquet(out))
+         .option("checkpointLocation", os.path.join(scratch, "ck2")).trigger(availableNow=True).start())
+    await_done(q)
+    got = collections.Counter(r.value for r in spark.read.parquet(out).collect())
+    assert got == collections.Counter(r.value for r in read_lines(spark, archive, "normal").collect())
