@@ -23,3 +23,12 @@ def test_copy_tables_command(spark, scratch):
     cli.main(["copy-tables", "--source-parquet", tables("odd"), "--target-parquet", scratch,
               "--tables", "asset_info,card_info"])
     assert sorted(os.listdir(scratch)) == ["asset_info.parquet", "card_info.parquet"]
+
+
+def test_ingest_can_fail_on_unknown_types(spark, scratch):
+    import pytest
+    path = tables("sf0.01")
+    with pytest.raises(Exception):
+        cli.main(["ingest", "--path", f"{path}/topic_records.parquet", "--target",
+                  os.path.join(scratch, "dm"), "--checkpoint", os.path.join(scratch, "ck"),
+                  "--fail-on-unknown-type"])
