@@ -86,6 +86,8 @@ def test_ingest_stream_equals_batch(spark, scratch):
     rej = collections.Counter(tuple(r) for r in ingest.read_rejects(spark, target).collect())
     exp = collections.Counter((r.value, r.reason) for r in loads.message_rejects(spark, PATH).collect())
     assert rej == exp
+    ledger = collections.Counter(tuple(r) for r in ingest.read_outcomes(spark, target).collect())
+    assert ledger == collections.Counter(tuple(r) for r in loads.ingest_outcomes(spark, PATH).collect())
 
 
 def test_ingest_retried_batch_writes_once(spark, scratch):
