@@ -29,6 +29,11 @@ def consolidate_contacts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return consolidate_contacts_job(spark, TableStore.parquet(tables_dir), target)
 
 
+def contact_profiles_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every customer's contact profile before the completeness filter."""
+    return ops.contact_profiles(warehouse_table(spark, tables_dir, "contact_info"))
+
+
 def validate_phone(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every contact with ``checked_contact``: failing phones blanked."""
     c = warehouse_table(spark, tables_dir, "contact_info")
