@@ -59,7 +59,7 @@ def test_capture_archive_and_replay(spark, scratch, recs):
 def test_capture_resume_equals_one_run(spark, scratch):
     source = land_records(records(spark, PATH), os.path.join(scratch, "segments"), 1500)
     archive, ckpt = os.path.join(scratch, "a1"), os.path.join(scratch, "c1")
-    first = capture.start_capture(spark, source, archive, ckpt, processing_time="2 seconds",
+    first = capture.start_capture(spark, source, archive, ckpt, processing_time="1 hour",
                                   max_files_per_trigger=1)
     assert stop_after_batches(first, 1) >= 1
     capture.capture_topic(spark, source, archive, ckpt, max_files_per_trigger=2)
@@ -116,7 +116,7 @@ def test_ingest_retried_batch_writes_once(spark, scratch):
 def test_ingest_resume_and_rate_limit(spark, scratch):
     source = land_records(records(spark, PATH), os.path.join(scratch, "segments"), 2000)
     target, ckpt = os.path.join(scratch, "t"), os.path.join(scratch, "ck")
-    first = ingest.start_ingest(spark, source, target, ckpt, processing_time="2 seconds",
+    first = ingest.start_ingest(spark, source, target, ckpt, processing_time="1 hour",
                                 max_files_per_trigger=1)
     stop_after_batches(first, 1)
     q = ingest.ingest_events(spark, source, target, ckpt, max_files_per_trigger=1)
