@@ -47,9 +47,17 @@ def dedup_rows(df: DataFrame) -> DataFrame:
 def drop_null_rows(df: DataFrame) -> DataFrame:
     """Drop rows with NULL in any column or NaN in a floating column.
 
-    Empty strings, zeros and negative values stay.
+    Empty strings, zeros and negative values stay. The test is written as one
+    ``IS NOT NULL`` per column (and ``NOT isnan`` for floating columns) so the
+    scan receives the NULL checks as pushed filters.
     """
-    return df.na.drop(how="any")
+    cond = F.lit(True)
+    for f in df.schema.fields:
+        c = F.col(f"`{f.name}`")
+        cond = cond & c.isNotNull()
+        if f.dataType.typeName() in ("double", "float"):
+            cond = cond & ~F.isnan(c)
+    return df.where(cond)
 
 
 def drop_placeholders(df: DataFrame, column: str = "contact",
