@@ -76,12 +76,16 @@ def require_non_empty(df: DataFrame, columns: Iterable[str]) -> DataFrame:
 
 
 def clean_table(df: DataFrame, dedup: bool = True, drop_nulls: bool = True) -> DataFrame:
-    """Exact duplicates removed and incomplete rows dropped; both can be switched off."""
+    """Exact duplicates removed and incomplete rows dropped; both can be switched off.
+
+    Incomplete rows are dropped first: the filter is row by row, so the
+    result is the same, and the de-duplicating shuffle carries fewer rows.
+    """
     out = df
-    if dedup:
-        out = dedup_rows(out)
     if drop_nulls:
         out = drop_null_rows(out)
+    if dedup:
+        out = dedup_rows(out)
     return out
 
 
