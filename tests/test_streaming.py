@@ -144,11 +144,13 @@ def test_stream_monitors_equal_batch(spark, scratch, recs):
             exp[(hour, et)] += 1
         else:
             rej[(hour, reason)] += 1
-    got = {(r.window_start, r.event_type): r.messages for r in monitors.read_current(spark, out).collect()}
+    got = {(r.window_start, r.event_type): r.messages
+           for r in monitors.read_updated(spark, out, ["window_start", "event_type"]).collect()}
     assert got == dict(exp)
     out = os.path.join(scratch, "rejects")
     await_done(monitors.hourly_reject_counts_stream(spark, topic_ref(PATH), out, os.path.join(scratch, "c3")))
-    got = {(r.window_start, r.reason): r.rejects for r in monitors.read_current(spark, out).collect()}
+    got = {(r.window_start, r.reason): r.rejects
+           for r in monitors.read_updated(spark, out, ["window_start", "reason"]).collect()}
     assert got == dict(rej)
 
 
@@ -227,3 +229,21 @@ def test_archive_lines_as_a_stream(spark, scratch):
     await_done(q)
     got = collections.Counter(r.value for r in spark.read.parquet(out).collect())
     assert got == collections.Counter(r.value for r in read_lines(spark, archive, "normal").collect())
+
+
+def test_hourly_monitor_updates_across_triggers(spark, scratch):
+    """Several triggers: each writes only changed windows; the newest row per window wins."""
+    source = land_records(records(spark, PATH), os.path.join(scratch, "segments"), 1500)
+    out = os.path.join(scratch, "hourly")
+    q = monitors.hourly_type_counts_stream(spark, source, out, os.path.join(scratch, "ck"),
+                                           max_files_per_trigger=2)
+    await_done(q)
+    assert len(os.listdir(out)) >= 3
+    got = {(r.window_start, r.event_type): r.messages
+           for r in monitors.read_updated(spark, out, ["window_start", "event_type"]).collect()}
+    exp = collections.Counter()
+    for r in brute.read_records(f"{PATH}/topic_records.parquet"):
+        et, _, reason = brute.classify(r["value"])
+        if reason is None:
+            exp[(r["timestamp"].replace(minute=0, second=0, microsecond=0, tzinfo=None), et)] += 1
+    assert got == dict(exp)
