@@ -247,3 +247,17 @@ def test_ebank_sessions_on_loaded_rows(spark, recs):
         exp.append((uid, cur[0], cur[-1], len(cur)))
     got = sorted(tuple(r) for r in reports.ebank_sessions(spark, PATH).collect())
     assert got == sorted(exp)
+
+
+@pytest.mark.parametrize("name", ["card_totals_by_merchant_type", "latest_account_balance",
+                                  "loan_exposure_per_customer", "ebank_sessions"])
+def test_results_do_not_depend_on_partitioning(spark, name):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        results = []
+        for parts in ("2", "17"):
+            spark.conf.set("spark.sql.shuffle.partitions", parts)
+            results.append(collections.Counter(tuple(r) for r in getattr(reports, name)(spark, PATH).collect()))
+        assert results[0] == results[1]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
