@@ -1,5 +1,7 @@
 """Shared inputs of the plans: the message topic and the warehouse extracts
-kept as Parquet tables in one folder (``<folder>/<table>.parquet``)."""
+kept as Parquet tables in one folder (``<folder>/<table>.parquet``), and the
+detail tables, read as loaded when the folder holds them and otherwise
+derived from the topic."""
 
 from __future__ import annotations
 
@@ -9,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerline.operators.envelopes import classify_messages, project_event
 from ledgerline.functions.json_values import coerce_field
+from ledgerline.operators.envelopes import classify_messages, project_event
 from ledgerline.plans.registry import EVENT_TYPES, schema, table_name
 from ledgerline.session import configure
+from ledgerline.sources.paths import exists
 from ledgerline.sources.topic import TopicRef, read_records, spread
 from ledgerline.sources.warehouse import read_source_table
 
@@ -34,25 +37,19 @@ def classified(spark: SparkSession, tables_dir: str) -> DataFrame:
     return classify_messages(records(spark, tables_dir))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
-
-
 def _loaded_path(tables_dir: str, event_type: str) -> str:
     return f"{tables_dir.rstrip('/')}/{table_name(event_type)}"
 
 
 def holds_loaded_tables(spark: SparkSession, tables_dir: str) -> bool:
     """True when the folder holds detail tables as the ingest job writes them."""
-    return any(_exists(spark, _loaded_path(tables_dir, t)) for t in EVENT_TYPES)
+    return any(exists(spark, _loaded_path(tables_dir, t)) for t in EVENT_TYPES)
 
 
 def _read_loaded(spark: SparkSession, tables_dir: str, event_type: str) -> DataFrame:
     layout = schema(event_type)
     path = _loaded_path(tables_dir, event_type)
-    if not _exists(spark, path):
+    if not exists(spark, path):
         return spark.createDataFrame([], layout)
     return spark.read.parquet(path).select(*[f.name for f in layout.fields])
 
