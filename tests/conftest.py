@@ -21,12 +21,14 @@ def tables(scale: str = "sf0.01") -> str:
 @pytest.fixture(scope="session")
 def spark():
     checkpoints = tempfile.mkdtemp(prefix="ledgerline-tests-")
+    warehouse = tempfile.mkdtemp(prefix="ledgerline-warehouse-")
     session = (SparkSession.builder.master("local[*]")
                .appName("ledgerline-tests")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
                .config("spark.driver.memory", "6g")
                .config("spark.checkpoint.dir", checkpoints)
+               .config("spark.sql.warehouse.dir", warehouse)
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
     configure(session)
