@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -23,24 +24,38 @@ COPY_STATS = T.StructType([T.StructField("table_name", T.StringType()),
                            T.StructField("rows_written", T.LongType())])
 
 
+def copy_table(spark: SparkSession, source: TableStore, target: TableStore, table: str,
+               target_table: str | None = None, dedup: bool = True,
+               drop_nulls_rows: bool = True) -> tuple[str, int, int]:
+    """Copy one table: read it with its own schema, strip ``<table>.`` prefixes,
+    drop incomplete rows and exact duplicates, append to its target.
+
+    Returns (table, rows_read, rows_written); both counts are observed while
+    the copy runs, so the table is read once.
+    """
+    read_obs, write_obs = Observation(f"read_{table}"), Observation(f"written_{table}")
+    raw = scan_table(spark, source, table).observe(read_obs, F.count(F.lit(1)).alias("n"))
+    cleaned = clean_table(strip_column_prefix(raw, table), dedup, drop_nulls_rows)
+    cleaned = cleaned.observe(write_obs, F.count(F.lit(1)).alias("n"))
+    append_table(cleaned, target, target_table or table)
+    return table, int(read_obs.get["n"]), int(write_obs.get["n"])
+
+
 def copy_tables(spark: SparkSession, source: TableStore, target: TableStore,
                 tables: Iterable[str], dedup: bool = True, drop_nulls_rows: bool = True,
-                target_names: dict[str, str] | None = None) -> DataFrame:
-    """Copy each table: read with its own schema, strip ``<table>.`` prefixes,
-    remove exact duplicates and incomplete rows, append to its own target.
+                target_names: dict[str, str] | None = None, parallel: int = 4) -> DataFrame:
+    """Copy each table into its own target; returns (table_name, rows_read, rows_written).
 
-    Returns (table_name, rows_read, rows_written). The counts are observed
-    while the copy runs, so each table is read once.
+    Tables are independent, so up to ``parallel`` copies run as concurrent
+    Spark jobs and small tables do not leave the cluster idle.
     """
     configure(spark)
-    stats = []
-    for table in tables:
-        read_obs, write_obs = Observation(f"read_{table}"), Observation(f"written_{table}")
-        raw = scan_table(spark, source, table).observe(read_obs, F.count(F.lit(1)).alias("n"))
-        cleaned = clean_table(strip_column_prefix(raw, table), dedup, drop_nulls_rows)
-        cleaned = cleaned.observe(write_obs, F.count(F.lit(1)).alias("n"))
-        append_table(cleaned, target, (target_names or {}).get(table, table))
-        stats.append((table, int(read_obs.get["n"]), int(write_obs.get["n"])))
+    tables = list(tables)
+    names = target_names or {}
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(tables)))) as pool:
+        jobs = [pool.submit(copy_table, spark, source, target, t, names.get(t), dedup, drop_nulls_rows)
+                for t in tables]
+        stats = [j.result() for j in jobs]
     return spark.createDataFrame(stats, COPY_STATS)
 
 
