@@ -247,3 +247,17 @@ def test_hourly_monitor_updates_across_triggers(spark, scratch):
         if reason is None:
             exp[(r["timestamp"].replace(minute=0, second=0, microsecond=0, tzinfo=None), et)] += 1
     assert got == dict(exp)
+
+
+def test_counts_list_rejects_even_when_none(spark, scratch):
+    from ledgerline.sources.topic import as_messages
+    # Two made-up valid messages and no rejects.
+    values = spark.createDataFrame([('{"eventType":"djk","eventBody":{"uid":"u1"}}',),
+                                    ('{"eventType":"sa","eventBody":{"uid":"u2"}}',)], "value string")
+    topic = os.path.join(scratch, "topic")
+    as_messages(values, "transaction").write.parquet(topic)
+    target = os.path.join(scratch, "t")
+    ingest.ingest_events(spark, TopicRef.files(topic), target, os.path.join(scratch, "ck"))
+    counts = {r.target: r.rows for r in ingest.table_counts(spark, target).collect()}
+    assert counts == {"dm_v_tr_djk_mx": 1, "dm_v_tr_sa_mx": 1, "rejects": 0}
+    assert ingest.table_counts(spark, target, split_rejects=True).where("target like 'reject%'").count() == 0
