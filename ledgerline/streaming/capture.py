@@ -11,6 +11,8 @@ twice.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -38,10 +40,17 @@ def _capture_batch(archive: str, key: str, wanted: bytes):
         routed = captured_records(batch, key, wanted).persist()
         try:
             counts = {r[0]: r[1] for r in routed.groupBy("route").count().collect()}
-            for route in ROUTES:
+
+            def write_route(route: str) -> None:
                 files = max(1, -(-counts.get(route, 0) // LINES_PER_FILE))
                 write_lines(routed.where(F.col("route") == F.lit(route)).coalesce(files),
                             f"{route_folder(archive, route)}/batch_id={batch_id}")
+
+            # Both routes are written concurrently; the manifest comes last,
+            # once the lines it counts are in place.
+            with ThreadPoolExecutor(max_workers=len(ROUTES)) as pool:
+                for done in [pool.submit(write_route, r) for r in ROUTES]:
+                    done.result()
             manifest = batch.sparkSession.createDataFrame(
                 sorted(counts.items()), "route string, records bigint")
             manifest.coalesce(1).write.mode("overwrite").parquet(
