@@ -9,7 +9,7 @@ popular code collapses to one row per task before it moves.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import event_time, text_date
@@ -135,7 +135,7 @@ ARREARS_BUCKETS = (("current", None, 0), ("1-30", 1, 30), ("31-90", 31, 90),
                    ("91-180", 91, 180), ("180+", 181, None))
 
 
-def arrears_bucket(days) -> "F.Column":
+def arrears_bucket(days: Column) -> Column:
     """Bucket label of a days-overdue column."""
     out = F.when(days.isNull(), F.lit("unknown"))
     for label, low, high in ARREARS_BUCKETS:
