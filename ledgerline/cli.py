@@ -65,6 +65,8 @@ def parser() -> argparse.ArgumentParser:
     p = sub.add_parser("ingest", help="load the event topic into the detail tables")
     _add_topic(p)
     p.add_argument("--target", required=True, help="folder of detail tables")
+    p.add_argument("--rows-per-file", type=int, default=ingest.ROWS_PER_FILE,
+                   help="most rows per output file of a micro-batch")
     p.add_argument("--fail-on-unknown-type", action="store_true",
                    help="fail the job on an unregistered event type instead of quarantining it")
     _add_stream(p)
@@ -92,7 +94,7 @@ def main(argv: list[str] | None = None) -> None:
     elif args.command == "ingest":
         policy = "fail" if args.fail_on_unknown_type else "quarantine"
         q = ingest.start_ingest(spark, _topic(args), args.target, args.checkpoint, policy=policy,
-                                **_stream_options(args))
+                                rows_per_file=args.rows_per_file, **_stream_options(args))
         q.awaitTermination()
     elif args.command == "copy-tables":
         stats = warehouse.copy_tables(spark, _store(args.source_jdbc, args.source_parquet),

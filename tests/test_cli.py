@@ -32,3 +32,14 @@ def test_ingest_can_fail_on_unknown_types(spark, scratch):
         cli.main(["ingest", "--path", f"{path}/topic_records.parquet", "--target",
                   os.path.join(scratch, "dm"), "--checkpoint", os.path.join(scratch, "ck"),
                   "--fail-on-unknown-type"])
+
+
+def test_rows_per_file_sizes_outputs(spark, scratch):
+    path = tables("sf0.01")
+    target = os.path.join(scratch, "dm")
+    cli.main(["ingest", "--path", f"{path}/topic_records.parquet", "--target", target,
+              "--checkpoint", os.path.join(scratch, "ck"), "--rows-per-file", "500"])
+    folder = os.path.join(target, "dm_v_tr_sa_mx", "batch_id=0")
+    files = [f for f in os.listdir(folder) if f.endswith(".parquet")]
+    rows = spark.read.parquet(os.path.join(target, "dm_v_tr_sa_mx")).count()
+    assert len(files) == min(-(-rows // 500), 8)
