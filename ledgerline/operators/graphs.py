@@ -1,12 +1,14 @@
 """Connected components of large undirected graphs, as iterated DataFrame joins.
 
-Each vertex starts with the smallest id among itself and its neighbours.
-Every round then (1) takes the smallest label among its neighbours and (2)
-jumps to its label's label (pointer jumping), which roughly halves the
-distance to the component minimum per round. Rounds stop when no label
-changes; every label is then the smallest vertex id of its component. Each
-round's labels are checkpointed to the shared checkpoint folder so lineage
-stays short and a lost executor recomputes at most one round.
+Every vertex points to a parent with a smaller or equal id, itself at first.
+In each round a vertex learns the smallest grandparent among its neighbours
+and hands it both to itself and to its own parent; then every pointer jumps to
+its parent's parent. Handing the label to the parent merges whole trees at
+once, so the number of rounds grows with the logarithm of the longest chain
+and not with its length. Rounds stop when no grandparent changes; every vertex
+then points to the smallest id of its component. Each round is written to the
+shared folder, so that lineage stays short and a lost executor recomputes at
+most one round.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.session import shared_dir
+from ledgerline.sources.staging import StagedTable
 
 
 def _adjacency(edges: DataFrame, src: str, dst: str) -> DataFrame:
@@ -27,34 +29,46 @@ def _adjacency(edges: DataFrame, src: str, dst: str) -> DataFrame:
             .select(F.inline(pairs)).distinct())
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
-                         max_rounds: int = 200) -> DataFrame:
+def _round(adjacency: DataFrame, forest: DataFrame) -> DataFrame:
+    """(vertex, parent, grand, before) after one round of hooking and jumping.
+
+    The self-loop of a vertex brings its own parent and grandparent along.
+    """
+    own = F.col("a") == F.col("b")
+    around = (adjacency.join(forest.withColumnRenamed("vertex", "b"), "b")
+              .groupBy("a").agg(F.min("grand").alias("smallest"),
+                                F.max(F.when(own, F.col("parent"))).alias("parent"),
+                                F.max(F.when(own, F.col("grand"))).alias("before")))
+    hooks = F.array(
+        F.struct(F.col("a").alias("vertex"), F.col("smallest").alias("parent"), F.col("before")),
+        F.struct(F.col("parent").alias("vertex"), F.col("smallest").alias("parent"),
+                 F.lit(None).alias("before")))
+    hooked = (around.select(F.inline(hooks)).groupBy("vertex")
+              .agg(F.min("parent").alias("parent"), F.max("before").alias("before")))
+    above = hooked.select(F.col("vertex").alias("parent"), F.col("parent").alias("grand"))
+    return hooked.join(above, "parent").select("vertex", "parent", "grand", "before")
+
+
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """(vertex, component) for every vertex on an edge; component = smallest id.
 
-    ``edges`` may hold both directions, repeats and self-loops. No round
-    gathers a whole component or a vertex's neighbourhood in one place: all
-    steps are joins and partial aggregations keyed by vertex. A self-loop on
-    every vertex lets one join and one aggregation give each vertex both its
-    old label and the smallest label around it; a second join does the jump.
+    ``edges`` may hold both directions, repeats and self-loops; edges with a
+    NULL end are ignored. No round gathers a whole component or a vertex's
+    neighbourhood in one place: all steps are joins and partial aggregations
+    keyed by vertex.
     """
-    spark = edges.sparkSession
-    shared_dir(spark)
-    adj = _adjacency(edges, src, dst).checkpoint()
-    labels = (adj.groupBy("a").agg(F.min("b").alias("label"))
-              .select(F.col("a").alias("v"), "label").checkpoint())
-    for _ in range(max_rounds):
-        around = (adj.join(labels.withColumnRenamed("v", "b"), "b")
-                  .groupBy("a").agg(F.min("label").alias("label"),
-                                    F.max(F.when(F.col("a") == F.col("b"), F.col("label"))).alias("old"))
-                  .withColumnRenamed("a", "v"))
-        parent = around.select(F.col("v").alias("label"), F.col("label").alias("grand"))
-        jumped = (around.join(parent, "label", "left")
-                  .select("v", "old", F.least("label", F.coalesce("grand", "label")).alias("label"))
-                  .checkpoint())
-        labels = jumped.select("v", "label")
-        if jumped.where(F.col("label") != F.col("old")).limit(1).count() == 0:
-            return labels.select(F.col("v").alias("vertex"), F.col("label").alias("component"))
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+    adjacency = StagedTable(_adjacency(edges, src, dst), "adjacency")
+    vertices = adjacency.rows.groupBy("a").agg(F.min("b").alias("parent"))
+    forest = StagedTable(vertices.select(F.col("a").alias("vertex"), "parent",
+                                         F.col("parent").alias("grand")), "components")
+    changed = True
+    while changed:
+        after = StagedTable(_round(adjacency.rows, forest.rows), "components")
+        forest.drop()
+        forest = after
+        changed = not forest.rows.where(F.col("grand") != F.col("before")).isEmpty()
+    adjacency.drop()
+    return forest.rows.select("vertex", F.col("grand").alias("component"))
 
 
 def with_component_sizes(components: DataFrame) -> DataFrame:
