@@ -10,51 +10,103 @@ from the few numbers that the steps so far have sent back.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, StringIndexer
-from pyspark.ml.functions import vector_to_array
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.llm.words import PUNCTUATION, WordReader
 from ledgerline.sources.staging import stage
 
+_BUCKETS = 1 << 16
 
-def _with_words(documents: DataFrame, text: str) -> DataFrame:
-    words = F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"\s+"), lambda w: w != "")
-    return documents.withColumn("_words", words)
+
+class _TermReader:
+    """Distinct hashed words of texts, split at white space and, once more, at anything but letters and digits."""
+
+    def __init__(self) -> None:
+        self._whole, self._plain = WordReader(lower=True), WordReader(PUNCTUATION, lower=True)
+
+    def read(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The terms of all texts, where those of each text start, and its number of words."""
+        whole, plain = self._whole.read(texts), self._plain.read(texts)
+        codes = [w.owner() * _BUCKETS + (w.hashes >> np.uint64(48)).astype(np.int64) for w in (whole, plain)]
+        code = np.unique(np.concatenate(codes))
+        return code % _BUCKETS, np.searchsorted(code, np.arange(len(whole) + 1) * _BUCKETS), whole.counts()
+
+
+def _softmax(scores: np.ndarray) -> np.ndarray:
+    scores = np.exp(scores - scores.max(1, keepdims=True))
+    return scores / scores.sum(1, keepdims=True)
 
 
 @dataclass(frozen=True)
 class DomainModel:
-    """Domain names and the fitted pipeline that gives their probabilities."""
+    """Multinomial logistic regression on the words that a text holds; the last weight of a domain stands alone."""
 
     domains: list[str]
-    pipeline: PipelineModel
+    weights: np.ndarray
+
+    def probabilities(self, terms: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        sums = np.concatenate([np.zeros((1, len(self.domains))), np.cumsum(self.weights[terms], 0, dtype=np.float64)])
+        return _softmax(sums[bounds[1:]] - sums[bounds[:-1]] + self.weights[-1])
 
     @classmethod
     def fit(cls, documents: DataFrame, labels: DataFrame, domain: Column, key: str = "doc_id", text: str = "text",
-            most_rows: int = 20_000, buckets: int = 1 << 16) -> DomainModel:
+            most_rows: int = 10_000, least_texts: int = 30, rounds: int = 40, step: float = 0.5,
+            decay: float = 1e-3) -> DomainModel:
         """Learn from the documents that `labels` gives a `domain`.
 
-        At most `most_rows` labels are used, those with the smallest hashes of the key.
+        At most `most_rows` labels are used, those with the smallest hashes of the
+        key, and of their words those in `least_texts` texts or more. Every weight
+        has a step size of its own, which shrinks as it moves.
         """
         chosen = (labels.select(key, domain.cast("string").alias("_domain")).where("_domain is not null")
                   .orderBy(F.xxhash64(key), key).limit(most_rows))
-        rows = stage(_with_words(documents.select(key, text).join(chosen, key), text).select("_words", "_domain"), "labelled")
-        indexer = StringIndexer(inputCol="_domain", outputCol="_label", stringOrderType="alphabetAsc")
-        steps = [HashingTF(inputCol="_words", outputCol="_terms", numFeatures=buckets, binary=True),
-                 LogisticRegression(featuresCol="_terms", labelCol="_label", family="multinomial", maxIter=60,
-                                    regParam=1e-3, standardization=False, probabilityCol="_probability")]
-        known = indexer.fit(rows)
-        return cls(list(known.labels), Pipeline(stages=steps).fit(known.transform(rows)))
+
+        def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            reader = _TermReader()
+            for batch in batches:
+                terms, bounds, _ = reader.read(batch["text"])
+                lists = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(terms.astype(np.int32)))
+                yield pa.record_batch([batch["domain"], lists], ["domain", "terms"])
+
+        rows = (documents.select(key, F.col(text).alias("text")).join(chosen, key)
+                .select("text", F.col("_domain").alias("domain")).mapInArrow(read, "domain string, terms array<int>").toArrow())
+        domains, label = np.unique(np.array(rows["domain"].to_pylist(), str), return_inverse=True)
+        lists = rows["terms"].combine_chunks()
+        terms, size = lists.flatten().to_numpy(), lists.value_lengths().to_numpy()
+        owner = np.repeat(np.arange(len(size)), size)
+        common = (np.bincount(terms, minlength=_BUCKETS) >= least_texts)[terms]
+        terms, owner = terms[common], owner[common]
+        bounds = np.searchsorted(owner, np.arange(len(size) + 1))
+        model = cls(domains.tolist(), np.zeros((_BUCKETS + 1, len(domains)), np.float32))
+        truth, moved = np.eye(len(domains))[label], np.full(model.weights.shape, 1e-8)
+        for _ in range(rounds if len(domains) > 1 else 0):
+            error = model.probabilities(terms, bounds) - truth
+            slope = np.stack([np.append(np.bincount(terms, e[owner], _BUCKETS), e.sum()) for e in error.T], 1) / len(label)
+            slope += decay * model.weights
+            moved += slope**2
+            model.weights[:] -= step * slope / np.sqrt(moved)
+        return model
 
     def domains_of(self, documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
         """(key, tokens, domains): the number of words of every text and its domain probabilities."""
-        rows = self.pipeline.transform(_with_words(documents.select(key, text), text))
-        return rows.select(key, F.size("_words").cast("long").alias("tokens"), vector_to_array("_probability").alias("domains"))
+
+        def judge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            reader = _TermReader()
+            for batch in batches:
+                terms, bounds, tokens = reader.read(batch["text"])
+                shares = pa.FixedSizeListArray.from_arrays(self.probabilities(terms, bounds).ravel(), len(self.domains))
+                yield pa.record_batch([batch["key"], pa.array(tokens.astype(np.int64)), shares.cast(pa.list_(pa.float64()))],
+                                      ["key", "tokens", "domains"])
+
+        rows = documents.select(F.col(key).alias("key"), F.col(text).alias("text"))
+        kind = rows.schema["key"].dataType.simpleString()
+        return rows.mapInArrow(judge, f"key {kind}, tokens long, domains array<double>").withColumnRenamed("key", key)
 
 
 def _rate(steps: list[list[float]], most: float) -> Column:
@@ -70,14 +122,17 @@ def _rate(steps: list[list[float]], most: float) -> Column:
     return F.aggregate(F.array(*[F.array(*map(F.lit, g)) for g in steps]), start, move)
 
 
-def fit_rates(members: DataFrame, targets: list[float], most: float = 1.0, most_steps: int = 60,
-              close: float = 1e-3) -> Column:
+def fit_rates(members: DataFrame, targets: list[float], most: float = 1.0, most_steps: int = 20,
+              close: float = 0.01) -> Column:
     """The rate column for rows of (tokens, domains) that brings each domain to its share in `targets`.
 
-    The total is the largest that every domain can supply with no rate above
-    `most`. Steps end when each domain is within `close` of its target, or after
-    `most_steps`. A domain without tokens is left out of the total.
+    The total is such that the domain with the largest share is used in full, at
+    rate `most`; a domain that has less than its share of it is used in full too.
+    Steps end when each domain is within `close` of its target, or after
+    `most_steps`.
     """
+    if not any(targets):
+        return F.lit(0.0)
     share = [w / sum(targets) for w in targets]
     own = [F.col("domains")[d] * F.col("tokens") for d in range(len(targets))]
 
@@ -87,8 +142,8 @@ def fit_rates(members: DataFrame, targets: list[float], most: float = 1.0, most_
 
     steps: list[list[float]] = []
     reached = supply = totals(steps)
-    whole = min((s / w for s, w in zip(supply, share, strict=True) if w > 0 and s > 0), default=0.0)
-    wanted = [whole * w for w in share]
+    lead = max(range(len(share)), key=share.__getitem__)
+    wanted = [min(s, supply[lead] / share[lead] * w) for s, w in zip(supply, share, strict=True)]
     while len(steps) < most_steps and any(abs(r - t) > close * max(t, 1.0) for r, t in zip(reached, wanted, strict=True)):
         steps.append([(r - t) / s * most if s else 0.0 for r, t, s in zip(reached, wanted, supply, strict=True)])
         reached = totals(steps)
