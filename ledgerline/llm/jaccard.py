@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.blocks import compare_groups
-from ledgerline.llm.words import WordReader, Words, mix
+from ledgerline.llm.words import WordReader, Words, mix, portions
 from ledgerline.operators.graphs import connected_components
 from ledgerline.sources.staging import stage
 
@@ -56,7 +56,7 @@ def _sketches(texts: DataFrame, length: int, trees: int, prefix: int) -> DataFra
 
     def sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = WordReader()
-        for batch in batches:
+        for batch in portions(batches):
             words = reader.read(batch["text"])
             some = np.flatnonzero(words.counts())
             place = (np.arange(len(words.hashes)) - words.offsets[words.owner()] + 1).astype(np.uint64)

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.words import PUNCTUATION, WordReader
+from ledgerline.llm.words import PUNCTUATION, WordReader, portions
 from ledgerline.sources.staging import stage
 
 _BUCKETS = 1 << 16
@@ -69,7 +69,7 @@ class DomainModel:
 
         def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             reader = _TermReader()
-            for batch in batches:
+            for batch in portions(batches):
                 terms, bounds, _ = reader.read(batch["text"])
                 lists = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(terms.astype(np.int32)))
                 yield pa.record_batch([batch["domain"], lists], ["domain", "terms"])
@@ -98,7 +98,7 @@ class DomainModel:
 
         def judge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             reader = _TermReader()
-            for batch in batches:
+            for batch in portions(batches):
                 terms, bounds, tokens = reader.read(batch["text"])
                 shares = pa.FixedSizeListArray.from_arrays(self.probabilities(terms, bounds).ravel(), len(self.domains))
                 yield pa.record_batch([batch["key"], pa.array(tokens.astype(np.int64)), shares.cast(pa.list_(pa.float64()))],
