@@ -11,6 +11,7 @@ import argparse
 from pyspark.sql import SparkSession
 
 from ledgerline.plans import contacts, customers, loads, reports, warehouse
+from ledgerline.plans.inputs import LoadedTables
 from ledgerline.session import configure
 from ledgerline.sources.topic import TopicRef
 from ledgerline.sources.warehouse import TableStore
@@ -79,6 +80,8 @@ def parser() -> argparse.ArgumentParser:
     p = sub.add_parser("report", help="run one report over a folder of source tables")
     p.add_argument("name")
     p.add_argument("--tables", required=True)
+    p.add_argument("--loaded", action="store_true",
+                   help="read the detail tables that ingest wrote to --tables, not the topic")
     p.add_argument("--output", help="write Parquet here instead of showing the result")
     return ap
 
@@ -105,7 +108,7 @@ def main(argv: list[str] | None = None) -> None:
         fn = next((getattr(m, args.name) for m in REPORT_MODULES if hasattr(m, args.name)), None)
         if fn is None:
             raise SystemExit(f"unknown report {args.name!r}")
-        df = fn(spark, args.tables)
+        df = fn(spark, LoadedTables(args.tables) if args.loaded else args.tables)
         if args.output:
             df.write.mode("overwrite").parquet(args.output)
         else:

@@ -46,9 +46,12 @@ def coerce_field(body: Column, field: str, dtype: T.DataType) -> Column:
     STRING column. DECIMAL accepts numbers and numeric strings and rounds half
     up. INT accepts integers and integer strings and truncates fractional
     numbers. A missing field, JSON null, a non-object body or a value that
-    cannot be converted gives NULL; nothing raises.
+    cannot be converted, such as JSON true and false, gives NULL; nothing raises.
     """
-    return F.try_variant_get(body, _path(field), dtype.simpleString())
+    value = F.try_variant_get(body, _path(field), dtype.simpleString())
+    if isinstance(dtype, T.StringType):
+        return value
+    return F.when(~F.try_variant_get(body, _path(field), "string").isin("true", "false"), value)
 
 
 def conversion_failed(body: Column, field: str, dtype: T.DataType) -> Column:

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 # Default phone check, applied as a search: an 11-digit mobile number
 # ('1', a digit 3-9, nine digits) or any text ending in seven ASCII digits.
 # The second branch has no start anchor on purpose, so landlines with an
-# area code such as 025-83591234 pass.
-PHONE_PATTERN = r"^1[3-9]\d{9}$|\d{7,8}$"
+# area code such as 025-83591234 pass. Nothing may follow, not even a line break.
+PHONE_PATTERN = r"^1[3-9]\d{9}\z|\d{7,8}\z"
 
 # Contact kinds that hold phone numbers; matched exactly (case and spaces count).
 PHONE_KINDS = ("TEL", "OTH", "MOB")

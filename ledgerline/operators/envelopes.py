@@ -10,7 +10,10 @@ other message is rejected with the first reason that applies.
 from __future__ import annotations
 
 import json
+import math
+import re
 from collections.abc import Iterable
+from decimal import Decimal
 
 import pandas as pd
 
@@ -165,7 +168,31 @@ def conversion_failures(classified: DataFrame, types: Iterable[str] = EVENT_TYPE
             .agg(F.count(F.lit(1)).alias("failures")))
 
 
-_DECODER = json.JSONDecoder()
+class _Digits(str):
+    """A number kept as it was written."""
+
+
+def _number(digits: str) -> float | _Digits:
+    """The number as a float if that keeps its value, else its digits."""
+    value = float(digits)
+    return value if math.isfinite(value) and Decimal(repr(value)) == Decimal(digits) else _Digits(digits)
+
+
+_PLAIN, _EXACT = json.JSONDecoder(), json.JSONDecoder(parse_float=_number)
+# Text in which a number may have more digits than a double keeps, or an exponent.
+_LONG_NUMBER = re.compile(r"[\d.]{17}|\d[eE]")
+_LONE_SURROGATE = re.compile("[\ud800-\udfff]")
+
+
+def _compact(value: object) -> str:
+    """Compact JSON text of a value that may hold ``_Digits``."""
+    if isinstance(value, _Digits):
+        return str(value)
+    if isinstance(value, dict):
+        return "{" + ",".join(f"{_compact(k)}:{_compact(v)}" for k, v in value.items()) + "}"
+    if isinstance(value, list):
+        return "[" + ",".join(map(_compact, value)) + "]"
+    return json.dumps(value, ensure_ascii=False)
 
 
 def _body_text(message: str | None) -> str | None:
@@ -173,12 +200,15 @@ def _body_text(message: str | None) -> str | None:
         return None
     start = len(message) - len(message.lstrip(" \t\r\n"))
     try:
-        doc, _ = _DECODER.raw_decode(message, start)
+        exact = _LONG_NUMBER.search(message) is not None
+        doc, _ = (_EXACT if exact else _PLAIN).raw_decode(message, start)
     except ValueError:
         return None
     if not isinstance(doc, dict) or doc.get("eventBody") is None:
         return None
-    return json.dumps(doc["eventBody"], ensure_ascii=False, separators=(",", ":"))
+    body = doc["eventBody"]
+    text = _compact(body) if exact else json.dumps(body, ensure_ascii=False, separators=(",", ":"))
+    return _LONE_SURROGATE.sub(lambda c: f"\\u{ord(c[0]):04x}", text)
 
 
 @F.pandas_udf(T.StringType())
@@ -187,7 +217,8 @@ def body_json_text(messages: pd.Series) -> pd.Series:
 
     Keys keep their original order, a repeated key collapses to its last
     value (at its first position) and numbers are written in the standard
-    JSON form of their value. A VARIANT cannot give this text because it
+    JSON form of their value, or with their own digits where a double would
+    change it. Half of a surrogate pair stays an escape. A VARIANT cannot give this text because it
     stores object keys sorted, so this small Arrow-batched helper re-reads
     the (already validated) message.
     """

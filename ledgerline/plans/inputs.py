@@ -1,7 +1,6 @@
 """Shared inputs of the plans: the message topic and the warehouse extracts
 kept as Parquet tables in one folder (``<folder>/<table>.parquet``), and the
-detail tables, read as loaded when the folder holds them and otherwise
-derived from the topic."""
+detail rows, derived from the topic or read from tables loaded before."""
 
 from __future__ import annotations
 
@@ -41,30 +40,31 @@ def _loaded_path(tables_dir: str, event_type: str) -> str:
     return f"{tables_dir.rstrip('/')}/{table_name(event_type)}"
 
 
-def holds_loaded_tables(spark: SparkSession, tables_dir: str) -> bool:
-    """True when the folder holds detail tables as the ingest job writes them."""
-    return any(exists(spark, _loaded_path(tables_dir, t)) for t in EVENT_TYPES)
+class LoadedTables(str):
+    """A folder of detail tables that the ingest job has finished writing.
+
+    Pass it to a report in place of a plain folder name: the report then reads the
+    typed tables and parses no messages. A table that the folder lacks is an error,
+    never an empty result.
+    """
 
 
-def _read_loaded(spark: SparkSession, tables_dir: str, event_type: str) -> DataFrame:
-    layout = schema(event_type)
-    path = _loaded_path(tables_dir, event_type)
+def _read_loaded(spark: SparkSession, tables: LoadedTables, event_type: str) -> DataFrame:
+    path = _loaded_path(tables, event_type)
     if not exists(spark, path):
-        return spark.createDataFrame([], layout)
-    return spark.read.parquet(path).select(*[f.name for f in layout.fields])
+        raise FileNotFoundError(f"{path} is missing; load it first or report from the topic")
+    return spark.read.parquet(path).select(*schema(event_type).fieldNames())
 
 
 def detail_rows(spark: SparkSession, tables_dir: str, event_type: str,
                 keep: Iterable[str] = ()) -> DataFrame:
     """Rows of one detail table, as the ingest job writes them.
 
-    When the folder holds loaded detail tables (``dm_v_tr_<type>_mx``, as the
-    ingest job writes them), the typed Parquet table is read: reports then
-    scan only the columns they use and parse no JSON. Otherwise the rows are
-    derived from the topic. Record columns (``keep``) exist only in the topic.
+    They are derived from the topic, or read from the typed table if the caller
+    passes ``LoadedTables``. Record columns (``keep``) exist only in the topic.
     """
     keep = tuple(keep)
-    if not keep and holds_loaded_tables(spark, tables_dir):
+    if not keep and isinstance(tables_dir, LoadedTables):
         configure(spark)
         return _read_loaded(spark, tables_dir, event_type)
     return project_event(classified(spark, tables_dir), event_type, keep=keep)
@@ -81,15 +81,14 @@ def typed_rows(spark: SparkSession, tables_dir: str, types: Iterable[str],
                columns: Iterable[str]) -> DataFrame:
     """(event_type, *columns) over the detail rows of several event types.
 
-    Loaded detail tables are read and unioned when the folder holds them;
-    otherwise the rows come from one pass over the topic, parsing each
-    message once for all types. A column missing from a type's layout is
+    The rows come from one pass over the topic, parsing each message once for
+    all types, or from the typed tables if the caller passes ``LoadedTables``. A column missing from a type's layout is
     NULL for that type.
     """
     types = tuple(types)
     columns = tuple(columns)
     dtypes = {c: _column_type(c, types) for c in columns}
-    if holds_loaded_tables(spark, tables_dir):
+    if isinstance(tables_dir, LoadedTables):
         configure(spark)
         parts = []
         for t in types:

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerline.sources.paths import child_names
+
 # Kafka source schema, as Spark's Kafka connector returns it with headers.
 RECORD_SCHEMA = T.StructType([
     T.StructField("key", T.BinaryType()),
@@ -145,14 +147,22 @@ def land_records(records: DataFrame, path: str, max_records_per_file: int) -> To
     return TopicRef.files(path)
 
 
-def as_messages(values: DataFrame, topic: str, value: str = "value") -> DataFrame:
-    """Shape text values as keyless, headerless topic records."""
+def _next_offset(spark: SparkSession, path: str) -> int:
+    """The first offset above all that a file topic holds."""
+    if not child_names(spark, path):
+        return 0
+    last = spark.read.schema(RECORD_SCHEMA).parquet(path).agg(F.max("offset")).first()[0]
+    return 0 if last is None else last + 1
+
+
+def as_messages(values: DataFrame, topic: str, value: str = "value", first_offset: int = 0) -> DataFrame:
+    """Shape text values as keyless, headerless topic records with offsets from ``first_offset`` on."""
     return values.select(
         F.lit(None).cast("binary").alias("key"),
         F.col(value).cast("binary").alias("value"),
         F.lit(topic).alias("topic"),
         F.spark_partition_id().alias("partition"),
-        F.monotonically_increasing_id().alias("offset"),
+        (F.monotonically_increasing_id() + first_offset).alias("offset"),
         F.current_timestamp().alias("timestamp"),
         F.lit(0).alias("timestampType"),
         F.lit(None).cast(RECORD_SCHEMA["headers"].dataType).alias("headers"))
@@ -164,10 +174,12 @@ def write_topic(values: DataFrame, target: TopicRef, value: str = "value",
 
     Kafka writes default to ``acks=all``; ``producer_options`` (``kafka.*``)
     can change batching and acknowledgement. For a file topic the records are
-    appended as Parquet in the topic record schema.
+    appended as Parquet in the topic record schema, with offsets above those it
+    holds; only one job may publish to it at a time.
     """
     if target.kind == "files":
-        as_messages(values, target.topic or "replay", value).write.mode("append").parquet(target.path)
+        start = _next_offset(values.sparkSession, target.path)
+        as_messages(values, target.topic or "replay", value, start).write.mode("append").parquet(target.path)
         return
     writer = (values.select(F.col(value).cast("string").alias("value"))
               .write.format("kafka")

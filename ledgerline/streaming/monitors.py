@@ -27,7 +27,7 @@ def _complete_to_folder(agg: DataFrame, output: str, checkpoint: str,
     spark = agg.sparkSession
     require_fresh_output(spark, checkpoint, output, lambda o: bool(batch_ids(spark, o)))
     writer = (agg.writeStream.outputMode("complete")
-              .foreachBatch(lambda df, i: df.coalesce(1).write.mode("overwrite")
+              .foreachBatch(lambda df, i: df.repartition(1).write.mode("overwrite")
                             .parquet(f"{output.rstrip('/')}/batch_id={i}"))
               .option("checkpointLocation", checkpoint))
     writer = (writer.trigger(processingTime=processing_time) if processing_time
@@ -40,7 +40,7 @@ def _updates_to_folder(agg: DataFrame, output: str, checkpoint: str,
     spark = agg.sparkSession
     require_fresh_output(spark, checkpoint, output, lambda o: bool(batch_ids(spark, o)))
     writer = (agg.writeStream.outputMode("update")
-              .foreachBatch(lambda df, i: df.coalesce(1).write.mode("overwrite")
+              .foreachBatch(lambda df, i: df.repartition(1).write.mode("overwrite")
                             .parquet(f"{output.rstrip('/')}/batch_id={i}"))
               .option("checkpointLocation", checkpoint))
     writer = (writer.trigger(processingTime=processing_time) if processing_time

@@ -167,7 +167,7 @@ def header_route(headers) -> str:
     return "special" if last["value"] == b"15" else "dropped"
 
 
-PHONE = re.compile(r"^1[3-9]\d{9}$|\d{7,8}$", re.ASCII)
+PHONE = re.compile(r"^1[3-9]\d{9}\Z|\d{7,8}\Z", re.ASCII)
 
 
 def is_phone(s: str) -> bool:

@@ -14,7 +14,7 @@ def test_ingest_then_report_from_loaded_tables(spark, scratch):
     cli.main(["ingest", "--path", f"{path}/topic_records.parquet", "--target", target,
               "--checkpoint", os.path.join(scratch, "ck")])
     out = os.path.join(scratch, "report")
-    cli.main(["report", "card_totals_by_type", "--tables", target, "--output", out])
+    cli.main(["report", "card_totals_by_type", "--tables", target, "--output", out, "--loaded"])
     got = {tuple(r) for r in spark.read.parquet(out).collect()}
     assert got == {tuple(r) for r in reports.card_totals_by_type(spark, path).collect()}
 

@@ -6,7 +6,10 @@ from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType, IntegerType, StringType
 
+from ledgerline.functions.json_values import coerce_field, conversion_failed
+from ledgerline.functions.phones import is_phone
 from ledgerline.operators.envelopes import (classify_messages, extract_envelopes, project_event,
                                             rejects)
 from ledgerline.plans import loads
@@ -182,3 +185,30 @@ def test_unknown_type_policy_fail(spark):
                               policy="fail")
     with pytest.raises(Exception):
         df.collect()
+
+
+@pytest.mark.parametrize("body, text", [
+    ('{"a": 1234567890123456.78, "b": 0.50}', '{"a":1234567890123456.78,"b":0.5}'),
+    ('{"a": [1e400, 1.0], "k": "1e5"}', '{"a":[1e400,1.0],"k":"1e5"}'),
+    ('{"a": "x\\ud800y"}', '{"a":"x\\ud800y"}'),
+    ('{"a": 12345678901234567890}', '{"a":12345678901234567890}')])
+def test_bodies_keep_what_a_double_or_utf8_cannot_hold(spark, body, text):
+    """Made-up bodies with numbers and characters at the limits."""
+    df = spark.createDataFrame([(f'{{"eventType": "sa", "eventBody": {body}}}',)], "value string")
+    assert [r.event_body for r in extract_envelopes(df, keep=()).collect()] == [text]
+
+
+def test_json_booleans_do_not_convert(spark):
+    doc = F.parse_json(F.lit('{"a": true, "b": false, "c": "true", "d": 1}'))
+    row = spark.range(1).select(*[coerce_field(doc, f, t()).alias(f"{f}_{t.__name__}")
+                                  for f in "abcd" for t in (IntegerType, DecimalType, StringType)],
+                                conversion_failed(doc, "a", IntegerType()).alias("failed")).first()
+    assert [row[f"{f}_IntegerType"] for f in "abcd"] == [None, None, None, 1]
+    assert [row[f"{f}_DecimalType"] for f in "abcd"] == [None, None, None, Decimal(1)]
+    assert row.a_StringType == "true" and row.failed
+
+
+def test_phones_end_without_a_line_break(spark):
+    phones = ["1234567", "1234567\n", "13812345678", "13812345678\n", "1234567\r\n", "1234567\u2028"]
+    df = spark.createDataFrame([(i, p) for i, p in enumerate(phones)], "i int, p string")
+    assert [r.i for r in df.where(is_phone(F.col("p"))).orderBy("i").collect()] == [0, 2]

@@ -1,11 +1,13 @@
 """Reports over the detail tables, checked against plain-Python aggregates."""
 
 import collections
+import random
 import datetime as dt
 from decimal import Decimal
 
 import pytest
 
+from ledgerline.operators import graphs
 from ledgerline.operators.graphs import connected_components
 from ledgerline.operators.sessions import sessionize
 from ledgerline.plans import loads, reports
@@ -211,6 +213,19 @@ def test_components_match_union_find(spark):
     assert got == brute.components(edges)
 
 
+@pytest.mark.parametrize("smallest_last", [False, True])
+def test_long_chains_take_few_rounds(spark, smallest_last, monkeypatch):
+    chain = list(range(1, 1200))
+    random.Random(3).shuffle(chain)
+    chain = [*chain, 0] if smallest_last else [0, *chain]
+    rounds = []
+    one = graphs._round
+    monkeypatch.setattr(graphs, "_round", lambda *tables: rounds.append(1) or one(*tables))
+    df = spark.createDataFrame(list(zip(chain, chain[1:])), "src long, dst long")
+    assert {r.component for r in connected_components(df).collect()} == {0}
+    assert len(rounds) <= 15
+
+
 def test_transfer_components(spark, recs):
     edges = []
     for r in brute.detail_rows(recs, "dsf"):

@@ -8,10 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.plans import loads, reports
-from ledgerline.plans.inputs import records, topic_ref
+from ledgerline.plans.inputs import LoadedTables, records, topic_ref
 from ledgerline.plans.registry import EVENT_TYPES, table_name
 from ledgerline.sources.archive import read_lines
-from ledgerline.sources.topic import TopicRef, land_records, read_records_stream
+from ledgerline.sources.topic import TopicRef, land_records, read_records_stream, write_topic
 from ledgerline.streaming import capture, ingest, monitors
 from ledgerline.streaming.runs import await_done, input_rows_per_batch, stop_after_batches
 
@@ -161,20 +161,34 @@ LOADED_TABLE_REPORTS = ["card_totals_by_type", "latest_account_balance", "loan_e
 
 
 def test_reports_read_loaded_tables(spark, scratch):
-    """A folder holding ingested detail tables is reported from those tables,
-    with the same results as from the topic."""
+    """Reports over ingested detail tables give the same results as from the topic,
+    and read them only when asked to."""
     import shutil
     folder = os.path.join(scratch, "tables")
     os.makedirs(folder)
     shutil.copy(f"{PATH}/topic_records.parquet", folder)
     ingest.ingest_events(spark, topic_ref(folder), folder, os.path.join(scratch, "ck"))
     for name in LOADED_TABLE_REPORTS:
-        from_tables = getattr(reports, name)(spark, folder)
+        from_tables = getattr(reports, name)(spark, LoadedTables(folder))
         plan = from_tables._jdf.queryExecution().executedPlan().toString()
         assert "parseJson" not in plan, name
         got = collections.Counter(tuple(r) for r in from_tables.collect())
         exp = collections.Counter(tuple(r) for r in getattr(reports, name)(spark, PATH).collect())
         assert got == exp, name
+    shutil.copytree(f"{folder}/dm_v_tr_sa_mx", f"{scratch}/partly/dm_v_tr_sa_mx")
+    shutil.copy(f"{PATH}/topic_records.parquet", f"{scratch}/partly")
+    assert reports.card_totals_by_type(spark, f"{scratch}/partly").count() == len(
+        reports.card_totals_by_type(spark, PATH).collect())
+    with pytest.raises(FileNotFoundError):
+        reports.card_totals_by_type(spark, LoadedTables(f"{scratch}/partly"))
+
+
+def test_publishing_twice_keeps_offsets_apart(spark, scratch):
+    topic = TopicRef.files(os.path.join(scratch, "topic"))
+    for values in (["a", "b"], ["c", "d"]):
+        write_topic(spark.createDataFrame([(v,) for v in values], "value string"), topic)
+    rows = spark.read.parquet(topic.path).dropDuplicates(["topic", "partition", "offset"])
+    assert sorted(bytes(r.value).decode() for r in rows.collect()) == ["a", "b", "c", "d"]
 
 
 def test_ingest_into_jdbc_tables(spark, scratch):
