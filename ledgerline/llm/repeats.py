@@ -5,12 +5,18 @@ words also start earlier: in a text with a smaller key, or before in the same
 text. Every word that a repeating window covers is removed, so the first copy of
 a passage stays whole.
 
-Comparing all windows would shuffle every word of the corpus. Two equal windows
+The texts are dealt into shards of a few megabytes. First the recurring passages
+are confirmed: each shard names every window once, and windows named by several
+shards, or standing in one shard twice, recur. Then each shard compiles the
+recurring passages that it holds into Aho-Corasick automata and streams all its
+texts through them to locate every occurrence. A text thus passes the automata of
+its own shard, not those of the whole corpus, and the work grows with the input.
+
+Naming all windows would shuffle every word of the corpus. Two equal windows
 share the phrase of `phrase` words with the smallest fingerprint in them, so only
-these phrases are counted first (about one for seven words); windows whose phrase
+these phrases are counted before (about one for seven words); windows whose phrase
 occurs once cannot repeat. A fixed-size bitmap of the phrases that recur tells
-each task which windows to compare. Within a task a window is compared only at
-its first place, so a passage held by a third of all texts still sends few rows.
+each shard which windows to name.
 """
 
 from __future__ import annotations
@@ -18,14 +24,18 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 from itertools import compress
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.bitmaps import Bitmap, bitmap
-from ledgerline.llm.words import WordReader, Words, mix
+from ledgerline.llm.words import WordReader, Words
+
+#: Automata read runs of words as single characters, from this code point on.
+_FIRST_LETTER = 0xE000
+_LETTERS = 0x110000 - _FIRST_LETTER
 
 
 def _sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
@@ -73,83 +83,120 @@ def recurring_phrases(texts: DataFrame, length: int, phrase: int) -> DataFrame:
             .groupBy("phrase").agg(F.sum("n").alias("n")).where("n > 1").select("phrase"))
 
 
-def _places(texts: DataFrame, recurring, length: int, phrase: int) -> DataFrame:
-    """(window, key, start, repeats) of the windows to compare.
+class _Shard:
+    """The texts of one shard in a fixed order, with the place of every word."""
+
+    def __init__(self, rows: pa.Table) -> None:
+        self.rows = rows.sort_by([("key", "ascending"), ("text", "ascending")]).combine_chunks()
+        self.words = WordReader().read(self.rows["text"])
+        self.owner = self.words.owner()
+        self.start = np.arange(len(self.owner)) - self.words.offsets[self.owner]
+        keys = self.rows["key"].combine_chunks().dictionary_encode()
+        self.text_number = keys.indices.fill_null(len(keys.dictionary)).to_numpy()[self.owner]
+
+
+def _recurring_windows(shards: DataFrame, recurring, length: int, phrase: int) -> DataFrame:
+    """(shard, word, earlier) of the windows to locate: `word` is where one starts first in its shard.
 
-    `repeats` marks a window that stands earlier in the same task already; it
-    gets a fingerprint of its own.
+    `earlier` tells that it stands in another shard before that.
     """
 
-    def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reader = WordReader()
+    def name(rows: pa.Table) -> pa.Table:
         phrases: Bitmap = recurring.value
-        for batch in batches:
-            batch = batch.sort_by("key")
-            words = reader.read(batch["text"])
-            starts = _window_starts(words, length)
-            if not starts.any():
-                continue
-            at = np.flatnonzero(starts)
-            at = at[phrases.holds(_phrases(words, length, phrase)[1][at])]
-            owner = words.owner()[at]
-            fingerprint, window_at = words.runs(length)
-            fingerprint = fingerprint[np.searchsorted(window_at, at)]
-            _, first, same = np.unique(fingerprint, return_index=True, return_inverse=True)
-            repeats = np.ones(len(at), bool)
-            repeats[first] = False
-            place = at - words.offsets[owner]
-            fingerprint[repeats] = mix(fingerprint[repeats] + mix(np.flatnonzero(repeats).astype(np.uint64)))
-            keys = batch["key"].take(pa.array(owner))
-            first_keys = keys.take(pa.array(first[same]))
-            twin = (pc.equal(keys, first_keys).to_numpy(zero_copy_only=False)) & (place == place[first[same]])
-            keep = pa.array(~(repeats & twin))
-            yield pa.record_batch([pa.array(fingerprint.view(np.int64)), keys, pa.array(place.astype(np.int32)), pa.array(repeats)],
-                                  ["window", "key", "start", "repeats"]).filter(keep)
-
-    kind = texts.schema["key"].dataType.simpleString()
-    return texts.select("key", "text").mapInArrow(find, f"window long, key {kind}, start int, repeats boolean")
+        shard = _Shard(rows)
+        at = np.flatnonzero(_window_starts(shard.words, length))
+        if len(at):
+            at = at[phrases.holds(_phrases(shard.words, length, phrase)[1][at])]
+        at = at[np.lexsort((shard.start[at], shard.text_number[at]))]
+        fingerprints, window_at = shard.words.runs(length)
+        found, first, n = np.unique(fingerprints[np.searchsorted(window_at, at)], return_index=True, return_counts=True)
+        at = at[first]
+        return pa.table({"window": found.view(np.int64), "shard": pa.repeat(rows["shard"][0], len(at)),
+                         "key": shard.rows["key"].take(pa.array(shard.owner[at])), "start": shard.start[at].astype(np.int32),
+                         "word": at.astype(np.int32), "again": n > 1})
+
+    kind = shards.schema["key"].dataType.simpleString()
+    order = Window.partitionBy("window").orderBy(F.col("key").asc_nulls_last(), "start")
+    return (shards.groupBy("shard").applyInArrow(name, f"window long, shard int, key {kind}, start int, word int, again boolean")
+            .select("shard", "word", "again", (F.rank().over(order) > 1).alias("earlier"))
+            .where("again OR earlier").select("shard", "word", "earlier"))
+
+
+def _locate(words: Words, passages: np.ndarray, length: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Every occurrence of the windows that start at the words `passages`, as (first word, number of the passage).
+
+    The automata read `step` words as one character, so the texts pass them once
+    for each offset. One automaton takes as many passages as there are characters
+    for their runs; further passages go into the next.
+    """
+    step = max(n for n in range(1, 6) if length % n == 0)
+    size = length // step
+    runs = np.zeros(len(words.hashes), np.uint64)
+    found, at = words.runs(step)
+    runs[at] = found
+    for first in range(0, len(passages), _LETTERS // size):
+        patterns = runs[passages[first : first + _LETTERS // size, None] + np.arange(0, length, step)]
+        alphabet = np.unique(patterns)
+
+        def spell(values: np.ndarray, alphabet: np.ndarray = alphabet) -> str:
+            letter = np.minimum(np.searchsorted(alphabet, values), len(alphabet) - 1)
+            letters = np.where(alphabet[letter] == values, letter + _FIRST_LETTER, 0)
+            return letters.astype("<u4").tobytes().decode("utf-32-le")
+
+        automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+        spelled = spell(patterns.ravel())
+        for number in range(len(patterns)):
+            automaton.add_word(spelled[number * size : (number + 1) * size], first + number)
+        automaton.make_automaton()
+        for offset in range(step):
+            hits = np.array(list(automaton.iter(spell(runs[offset::step]))), np.int64).reshape(-1, 2)
+            yield (hits[:, 0] - size + 1) * step + offset, hits[:, 1]
+
+
+def _repeating(shard: _Shard, passages: pa.Table, length: int) -> np.ndarray:
+    """Whether a repeating window starts at each word of the shard."""
+    repeats = np.zeros(len(shard.owner), bool)
+    first, earlier = passages["word"].to_numpy(), passages["earlier"].to_numpy()
+    for at, passage in _locate(shard.words, first, length):
+        home = first[passage]
+        original = (shard.text_number[at] == shard.text_number[home]) & (shard.start[at] == shard.start[home])
+        repeats[at[earlier[passage] | ~original]] = True
+    return repeats & _window_starts(shard.words, length)
 
 
 def remove_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text", length: int = 20,
-                   phrase: int = 8, bitmap_bits: int = 27) -> DataFrame:
+                   phrase: int = 8, bitmap_bits: int = 27, shard_bytes: int = 4 << 20) -> DataFrame:
     """Every row of `documents` as (key, n_words, n_removed, kept).
 
     `kept` is the text's words less those covered by a repeating window, joined
     by one space; words are split at ASCII white space and compared unchanged. A
     NULL or blank text has no words, and a text of fewer than `length` words
     loses none. Rows with one key count as one text: equal ones keep or lose the
-    same words. Rows with a NULL key are compared but lose only what repeats in
-    other rows. More than 2 ** `bitmap_bits` recurring phrases make the job
-    compare more windows than needed, with the same result.
+    same words. Rows with a NULL key count as one text after all others. More than
+    2 ** `bitmap_bits` recurring phrases make the job name more windows than
+    needed, with the same result. A shard holds about `shard_bytes` of text.
     """
     texts = documents.select(F.col(key).alias("key"), F.col(text).alias("text"))
     found = bitmap(recurring_phrases(texts, length, phrase), bitmap_bits)
     recurring = documents.sparkSession.sparkContext.broadcast(found)
-    order = Window.partitionBy("window").orderBy("key", "start")
-    repeated = (_places(texts, recurring, length, phrase)
-                .select("key", "start", (F.col("repeats") | (F.rank().over(order) > 1)).alias("repeats"))
-                .where("repeats").groupBy("key").agg(F.collect_list("start").alias("starts")))
-
-    def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            n_words, n_removed, kept = [], [], []
-            for line, starts in zip(batch["text"].cast(pa.binary()), batch["starts"], strict=True):
-                words = (line.as_py() or b"").split()
-                removed = 0
-                if starts.is_valid:
-                    at = starts.values.to_numpy()
-                    change = np.bincount(at, minlength=len(words) + 1) - np.bincount(at + length, minlength=len(words) + 1)
-                    covered = np.cumsum(change)[: len(words)] > 0
-                    removed = int(covered.sum())
-                    kept.append(b" ".join(compress(words, (~covered).tolist())))
-                else:
-                    kept.append(b" ".join(words))
-                n_words.append(len(words))
-                n_removed.append(removed)
-            yield pa.record_batch([batch["key"], pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64()),
-                                   pa.array(kept, pa.binary()).cast(pa.string())], ["key", "n_words", "n_removed", "kept"])
+    n_shards = 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // shard_bytes
+    shards = texts.withColumn("shard", F.pmod(F.xxhash64("key", "text"), F.lit(n_shards)).cast("int"))
+
+    def keep(rows: pa.Table, passages: pa.Table) -> pa.Table:
+        shard = _Shard(rows)
+        repeats = np.flatnonzero(_repeating(shard, passages, length))
+        size = len(shard.owner) + 1
+        covered = np.cumsum(np.bincount(repeats, minlength=size) - np.bincount(repeats + length, minlength=size)) > 0
+        n_removed, kept = [], []
+        for line, first, last in zip(shard.rows["text"].cast(pa.binary()), shard.words.offsets, shard.words.offsets[1:], strict=False):
+            gone = covered[first:last]
+            n_removed.append(int(gone.sum()))
+            kept.append(b" ".join(compress((line.as_py() or b"").split(), (~gone).tolist())))
+        return pa.table({"key": shard.rows["key"], "n_words": shard.words.counts().astype(np.int64),
+                         "n_removed": pa.array(n_removed, pa.int64()), "kept": pa.array(kept, pa.binary()).cast(pa.string())})
 
     kind = texts.schema["key"].dataType.simpleString()
-    return (texts.join(repeated, "key", "left").select("key", "text", "starts")
-            .mapInArrow(keep, f"key {kind}, n_words long, n_removed long, kept string")
+    passages = _recurring_windows(shards, recurring, length, phrase)
+    return (shards.groupBy("shard").cogroup(passages.groupBy("shard"))
+            .applyInArrow(keep, f"key {kind}, n_words long, n_removed long, kept string")
             .withColumnRenamed("key", key))

@@ -45,17 +45,23 @@ def by_key(rows, *columns):
     return {r.doc_id: tuple(r[c] for c in columns) for r in rows.collect()}
 
 
-def test_repeats_match_brute_force(documents):
-    first, rows = {}, sorted((r.doc_id, (r.text or "").encode().split()) for r in documents.collect())
+@pytest.mark.parametrize("length, shard_bytes", [(20, 4 << 20), (20, 1_000), (13, 8_000)])
+def test_repeats_match_brute_force(documents, length, shard_bytes):
+    """Also with a repeated row and texts without a key, which come last."""
+    documents = documents.union(documents.where("doc_id = 21")).union(documents.where("doc_id IN (7, 14)").withColumn("doc_id", F.lit(None)))
+    rows = sorted((math.inf if r.doc_id is None else r.doc_id, (r.text or "").encode().split()) for r in documents.collect())
+    first = {}
     for key, words in rows:
-        for i in range(len(words) - 19):
-            first.setdefault(tuple(words[i : i + 20]), (key, i))
-    want = {}
+        for i in range(len(words) - length + 1):
+            window = tuple(words[i : i + length])
+            first[window] = min(first.get(window, (key, i)), (key, i))
+    want = []
     for key, words in rows:
-        gone = {j for i in range(len(words) - 19) if first[tuple(words[i : i + 20])] != (key, i) for j in range(i, i + 20)}
-        want[key] = len(words), len(gone), b" ".join(w for j, w in enumerate(words) if j not in gone).decode()
-    assert by_key(remove_repeats(documents, bitmap_bits=12), "n_words", "n_removed", "kept") == want
-    assert sum(w[1] for w in want.values()) > 1000
+        gone = {j for i in range(len(words) - length + 1) if first[tuple(words[i : i + length])] != (key, i) for j in range(i, i + length)}
+        want.append((key, len(words), len(gone), b" ".join(w for j, w in enumerate(words) if j not in gone).decode()))
+    got = remove_repeats(documents, length=length, bitmap_bits=12, shard_bytes=shard_bytes).collect()
+    assert sorted((math.inf if r.doc_id is None else r.doc_id, r.n_words, r.n_removed, r.kept) for r in got) == sorted(want)
+    assert sum(w[2] for w in want) > 1000
 
 
 def test_near_duplicates_match_brute_force(documents):
