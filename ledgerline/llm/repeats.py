@@ -22,7 +22,7 @@ each shard which windows to name.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from itertools import compress
+from itertools import compress, pairwise
 
 import ahocorasick
 import numpy as np
@@ -33,9 +33,9 @@ from pyspark.sql import functions as F
 from ledgerline.llm.bitmaps import Bitmap, bitmap
 from ledgerline.llm.words import WordReader, Words
 
-#: Automata read runs of words as single characters, from this code point on.
-_FIRST_LETTER = 0xE000
-_LETTERS = 0x110000 - _FIRST_LETTER
+#: Runs of words that two characters can spell. Nodes of an automaton search their
+#: branches one by one, so few characters make it fast.
+_SPELLINGS = 1 << 16
 
 
 def _sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
@@ -83,6 +83,11 @@ def recurring_phrases(texts: DataFrame, length: int, phrase: int) -> DataFrame:
             .groupBy("phrase").agg(F.sum("n").alias("n")).where("n > 1").select("phrase"))
 
 
+def _spell(numbers: np.ndarray) -> str:
+    """Two characters for every number: the first below 512, the second from 512 on."""
+    return np.stack([numbers >> 8, (numbers & 255) + 512], axis=1).astype("<u4").tobytes().decode("utf-32-le")
+
+
 class _Shard:
     """The texts of one shard in a fixed order, with the place of every word."""
 
@@ -123,39 +128,41 @@ def _recurring_windows(shards: DataFrame, recurring, length: int, phrase: int) -
 
 
 def _locate(words: Words, passages: np.ndarray, length: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Every occurrence of the windows that start at the words `passages`, as (first word, number of the passage).
+    """Every occurrence of the windows that start at the ascending words `passages`, as (first word, number of the passage).
 
-    The automata read `step` words as one character, so the texts pass them once
-    for each offset. One automaton takes as many passages as there are characters
-    for their runs; further passages go into the next.
+    The automata read `step` words at once, spelled as two characters, so the
+    texts pass them once for each offset. Two characters tell _SPELLINGS runs
+    apart; one automaton takes the passages that cover no more words than that.
     """
     step = max(n for n in range(1, 6) if length % n == 0)
     size = length // step
     runs = np.zeros(len(words.hashes), np.uint64)
     found, at = words.runs(step)
     runs[at] = found
-    for first in range(0, len(passages), _LETTERS // size):
-        patterns = runs[passages[first : first + _LETTERS // size, None] + np.arange(0, length, step)]
-        alphabet = np.unique(patterns)
-
-        def spell(values: np.ndarray, alphabet: np.ndarray = alphabet) -> str:
-            letter = np.minimum(np.searchsorted(alphabet, values), len(alphabet) - 1)
-            letters = np.where(alphabet[letter] == values, letter + _FIRST_LETTER, 0)
-            return letters.astype("<u4").tobytes().decode("utf-32-le")
-
+    covered = np.cumsum(np.minimum(np.diff(passages, prepend=-length), length))
+    cuts = np.flatnonzero(np.diff(covered // (_SPELLINGS - length), prepend=-1, append=-1))
+    for first, last in pairwise(cuts):
+        patterns = runs[passages[first:last, None] + np.arange(0, length, step)]
+        known, number = np.unique(patterns, return_inverse=True)
         automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-        spelled = spell(patterns.ravel())
-        for number in range(len(patterns)):
-            automaton.add_word(spelled[number * size : (number + 1) * size], first + number)
+        spelled = _spell(number.ravel())
+        for i in range(len(patterns)):
+            automaton.add_word(spelled[2 * size * i : 2 * size * (i + 1)], int(first) + i)
         automaton.make_automaton()
+        number = np.minimum(np.searchsorted(known, runs), len(known) - 1)
+        number[known[number] != runs] = _SPELLINGS
         for offset in range(step):
-            hits = np.array(list(automaton.iter(spell(runs[offset::step]))), np.int64).reshape(-1, 2)
-            yield (hits[:, 0] - size + 1) * step + offset, hits[:, 1]
+            text = number[offset::step]
+            # Of neighbouring runs that no passage holds, one is enough to part the others.
+            read = np.flatnonzero((text < _SPELLINGS) | (np.append(0, text[:-1]) < _SPELLINGS))
+            hits = np.array(list(automaton.iter(_spell(text[read]))), np.int64).reshape(-1, 2)
+            yield read[hits[:, 0] // 2 - size + 1] * step + offset, hits[:, 1]
 
 
 def _repeating(shard: _Shard, passages: pa.Table, length: int) -> np.ndarray:
     """Whether a repeating window starts at each word of the shard."""
     repeats = np.zeros(len(shard.owner), bool)
+    passages = passages.sort_by("word")
     first, earlier = passages["word"].to_numpy(), passages["earlier"].to_numpy()
     for at, passage in _locate(shard.words, first, length):
         home = first[passage]
