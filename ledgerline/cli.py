@@ -20,15 +20,23 @@ from ledgerline.streaming import capture, ingest
 REPORT_MODULES = (reports, loads, contacts, warehouse, customers)
 
 
+def _setting(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not name or not equals:
+        raise argparse.ArgumentTypeError(f"{text!r} is not NAME=VALUE")
+    return name, value
+
+
 def _topic(args, prefix: str = "") -> TopicRef:
     path = getattr(args, f"{prefix}path")
     if path:
         return TopicRef.files(path)
-    return TopicRef.kafka(getattr(args, f"{prefix}kafka"), getattr(args, f"{prefix}topic"))
+    return TopicRef.kafka(getattr(args, f"{prefix}kafka"), getattr(args, f"{prefix}topic"),
+                          **dict(getattr(args, f"{prefix}kafka_option")))
 
 
-def _store(url: str | None, path: str | None) -> TableStore:
-    return TableStore.jdbc(url) if url else TableStore.parquet(path)
+def _store(url: str | None, path: str | None, options: list[tuple[str, str]]) -> TableStore:
+    return TableStore.jdbc(url, **dict(options)) if url else TableStore.parquet(path)
 
 
 def _stream_options(args) -> dict:
@@ -44,6 +52,8 @@ def _add_topic(p: argparse.ArgumentParser, prefix: str = "") -> None:
     p.add_argument(f"--{prefix}path", help="folder of Kafka-shaped Parquet records")
     p.add_argument(f"--{prefix}kafka", help="Kafka bootstrap servers")
     p.add_argument(f"--{prefix}topic", help="Kafka topic")
+    p.add_argument(f"--{prefix}kafka-option", type=_setting, action="append", default=[], metavar="NAME=VALUE",
+                   help="Kafka setting such as kafka.security.protocol=SASL_SSL; may be repeated")
 
 
 def _add_stream(p: argparse.ArgumentParser) -> None:
@@ -76,6 +86,9 @@ def parser() -> argparse.ArgumentParser:
     p.add_argument("--source-parquet")
     p.add_argument("--target-jdbc")
     p.add_argument("--target-parquet")
+    for side in ("source", "target"):
+        p.add_argument(f"--{side}-option", type=_setting, action="append", default=[], metavar="NAME=VALUE",
+                       help=f"JDBC setting of the {side} such as driver, user or password; may be repeated")
     p.add_argument("--tables", required=True, help="comma-separated table names")
     p = sub.add_parser("report", help="run one report over a folder of source tables")
     p.add_argument("name")
@@ -100,8 +113,8 @@ def main(argv: list[str] | None = None) -> None:
                                 rows_per_file=args.rows_per_file, **_stream_options(args))
         q.awaitTermination()
     elif args.command == "copy-tables":
-        stats = warehouse.copy_tables(spark, _store(args.source_jdbc, args.source_parquet),
-                                      _store(args.target_jdbc, args.target_parquet),
+        stats = warehouse.copy_tables(spark, _store(args.source_jdbc, args.source_parquet, args.source_option),
+                                      _store(args.target_jdbc, args.target_parquet, args.target_option),
                                       [t.strip() for t in args.tables.split(",") if t.strip()])
         stats.show(truncate=False)
     elif args.command == "report":

@@ -178,14 +178,14 @@ def loan_exposure_per_customer(spark: SparkSession, tables_dir: str) -> DataFram
 def duebills_without_contract(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Loan notes whose contract number matches no loan contract event.
 
-    An anti join on contract_no: both sides are first reduced to one row per
-    contract number, so the join moves each number once.
+    One pass over the topic counts notes and contracts for each number together.
     """
-    rows = _loan_rows(spark, tables_dir).where(F.col("contract_no").isNotNull())
-    notes = (rows.where(F.col("kind") == F.lit("duebill"))
-             .groupBy("contract_no").agg(_rows().alias("duebills"), _distinct("uid").alias("uids")))
-    contracts = rows.where(F.col("kind") == F.lit("contract")).select("contract_no").distinct()
-    return notes.join(contracts, "contract_no", "left_anti")
+    is_note = F.col("kind") == F.lit("duebill")
+    return (_loan_rows(spark, tables_dir).where(F.col("contract_no").isNotNull())
+            .groupBy("contract_no")
+            .agg(F.count_if(is_note).alias("duebills"), F.count_distinct(F.when(is_note, F.col("uid"))).alias("uids"),
+                 F.count_if(~is_note).alias("contracts"))
+            .where("duebills > 0 AND contracts = 0").drop("contracts"))
 
 
 def repayments_per_account(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -43,3 +43,15 @@ def test_rows_per_file_sizes_outputs(spark, scratch):
     files = [f for f in os.listdir(folder) if f.endswith(".parquet")]
     rows = spark.read.parquet(os.path.join(target, "dm_v_tr_sa_mx")).count()
     assert len(files) == min(-(-rows // 500), 8)
+
+
+def test_connector_settings_reach_the_connectors():
+    """The account is made up for the test."""
+    args = cli.parser().parse_args(["capture", "--kafka", "broker:9092", "--topic", "t", "--archive", "a", "--checkpoint", "c",
+                                    "--kafka-option", "kafka.security.protocol=SASL_SSL",
+                                    "--kafka-option", "kafka.sasl.jaas.config=Login required user=\"u\";"])
+    assert cli._topic(args).options == {"kafka.security.protocol": "SASL_SSL",
+                                        "kafka.sasl.jaas.config": "Login required user=\"u\";"}
+    args = cli.parser().parse_args(["copy-tables", "--source-jdbc", "jdbc:x", "--source-option", "user=reader",
+                                    "--target-parquet", "p", "--tables", "t"])
+    assert cli._store(args.source_jdbc, args.source_parquet, args.source_option).properties == {"user": "reader"}
