@@ -142,13 +142,19 @@ def daily_event_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def duplicate_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Message values delivered more than once, with copies and distinct offsets."""
+    """Message values delivered more than once, with copies and distinct offsets.
+
+    Values are counted by their SHA-256 digest; only the texts of repeated ones are fetched.
+    """
     r = records(spark, tables_dir).select(message_text("value").alias("value"), "partition", "offset")
-    r = r.where(F.length("value") > 0)
-    per_offset = r.groupBy("value", "partition", "offset").agg(F.count(F.lit(1)).alias("c"))
-    return (per_offset.groupBy("value")
-            .agg(F.sum("c").alias("copies"), F.count(F.lit(1)).alias("distinct_offsets"))
-            .where(F.col("copies") >= 2))
+    r = r.where(F.length("value") > 0).withColumn("digest", F.unhex(F.sha2("value", 256)))
+    per_offset = r.groupBy("digest", "partition", "offset").agg(F.count(F.lit(1)).alias("c"))
+    repeated = (per_offset.groupBy("digest")
+                .agg(F.sum("c").alias("copies"), F.count(F.lit(1)).alias("distinct_offsets"))
+                .where(F.col("copies") >= 2))
+    texts = (r.select("digest", "value").join(repeated.select("digest"), "digest", "left_semi")
+             .groupBy("digest").agg(F.any_value("value").alias("value")))
+    return texts.join(repeated, "digest").select("value", "copies", "distinct_offsets")
 
 
 def dedup_redelivered_records(spark: SparkSession, tables_dir: str) -> DataFrame:

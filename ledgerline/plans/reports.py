@@ -175,6 +175,32 @@ def loan_exposure_per_customer(spark: SparkSession, tables_dir: str) -> DataFram
         F.max("dlay_days").alias("max_dlay_days"))
 
 
+def exposure_history(contracts: DataFrame) -> DataFrame:
+    """Balance and arrears of each contract at the end of every day it reported, and their change.
+
+    ``contracts`` are contract detail rows with their record's ``timestamp``,
+    ``partition`` and ``offset``, which order them. Equal detail rows count once,
+    at their first record, so that a message sent again changes nothing. A
+    change is NULL on the first day and where either value is NULL.
+    """
+    order = ["timestamp", "partition", "offset"]
+    state = ["bal", "dlay_bal", "dlay_days", "five_class"]
+    dated = contracts.withColumn("as_of", text_date(F.col("src_dt"))).where(
+        F.col("contract_no").isNotNull() & F.col("as_of").isNotNull())
+    events = dated.groupBy(*[c for c in dated.columns if c not in order]).agg(F.min(F.struct(*order)).alias("at"))
+    days = (events.groupBy("contract_no", "as_of").agg(F.max_by(F.struct(*state), "at").alias("last"))
+            .select("contract_no", "as_of", "last.*"))
+    before = Window.partitionBy("contract_no").orderBy("as_of")
+    days_late = F.col("dlay_days").cast("bigint")
+    return days.select("*", (F.col("bal") - F.lag("bal").over(before)).alias("bal_change"),
+                       (days_late - F.lag(days_late).over(before)).alias("dlay_days_change"))
+
+
+def contract_exposure_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each loan contract's balance and arrears over time, to see it deteriorate or recover."""
+    return exposure_history(detail_rows(spark, tables_dir, "contract", keep=("timestamp", "partition", "offset")))
+
+
 def duebills_without_contract(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Loan notes whose contract number matches no loan contract event.
 

@@ -17,6 +17,12 @@ from pyspark.sql import types as T
 
 from ledgerline.sources.paths import child_names
 
+#: Session setting: over how many partitions records are dealt before they are parsed.
+PARSE_PARTITIONS = "spark.ledgerline.parsePartitions"
+#: What one micro-batch reads at most if the caller sets no limit.
+BATCH_RECORDS = 20_000_000
+BATCH_BYTES = 16 << 30
+
 # Kafka source schema, as Spark's Kafka connector returns it with headers.
 RECORD_SCHEMA = T.StructType([
     T.StructField("key", T.BinaryType()),
@@ -86,40 +92,44 @@ def read_records_stream(spark: SparkSession, source: TopicRef,
     """A topic as a stream, from the earliest record, with headers.
 
     For Kafka, ``max_records_per_trigger`` caps the offsets read per
-    micro-batch. For record files, ``max_files_per_trigger`` caps the files;
-    land the topic with :func:`land_records` to bound the records per file.
+    micro-batch (default ``BATCH_RECORDS``). For record files,
+    ``max_files_per_trigger`` caps the files (default: ``BATCH_BYTES`` of
+    files, one file at least); land the topic with :func:`land_records` to
+    bound the records per file. A limit that the source cannot keep is an error.
     """
     if source.kind == "files":
+        if max_records_per_trigger:
+            raise ValueError("record files are read whole; limit the files per micro-batch, "
+                             "or land the topic in files of the wanted number of records")
         reader = spark.readStream.schema(RECORD_SCHEMA)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+        else:
+            reader = reader.option("maxBytesPerTrigger", str(BATCH_BYTES))
         return reader.parquet(_stream_path(spark, source.path))
+    if max_files_per_trigger:
+        raise ValueError("a Kafka topic has no files; limit the records per micro-batch")
     reader = (spark.readStream.format("kafka")
               .option("kafka.bootstrap.servers", source.servers)
               .option("subscribe", source.topic)
               .option("startingOffsets", "earliest")
               .option("includeHeaders", "true")
-              .option("failOnDataLoss", "true"))
-    if max_records_per_trigger:
-        reader = reader.option("maxOffsetsPerTrigger", str(max_records_per_trigger))
+              .option("failOnDataLoss", "true")
+              .option("maxOffsetsPerTrigger", str(max_records_per_trigger or BATCH_RECORDS)))
     for k, v in source.options.items():
         reader = reader.option(k, v)
     return reader.load()
 
 
 def spread(records: DataFrame) -> DataFrame:
-    """Spread records over the cluster when the scan gives fewer partitions
-    than there are cores.
+    """Deal records over as many partitions as the session's ``PARSE_PARTITIONS`` says.
 
-    Parsing dominates the cost per record, and a topic landed as a few large
-    files (or one row group) would otherwise be parsed by a few tasks. Big
-    inputs already have more splits than cores and are left as they are, so
-    this adds no shuffle at scale.
+    Without that setting they stay as scanned, and nothing is shuffled. Set it
+    where a topic was landed as a few files of one row group each, which few
+    tasks would parse; for Kafka, pass ``minPartitions`` in the topic's options.
     """
-    cores = records.sparkSession.sparkContext.defaultParallelism
-    if records.rdd.getNumPartitions() < cores:
-        return records.repartition(cores)
-    return records
+    partitions = records.sparkSession.conf.get(PARSE_PARTITIONS, None)
+    return records.repartition(int(partitions)) if partitions else records
 
 
 def _stream_path(spark: SparkSession, path: str) -> str:

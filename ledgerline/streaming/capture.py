@@ -35,7 +35,7 @@ def manifest_folder(archive: str) -> str:
 LINES_PER_FILE = 5_000_000
 
 
-def _capture_batch(archive: str, key: str, wanted: bytes):
+def _capture_batch(archive: str, key: str, wanted: bytes, records_to: str | None):
     def write(batch: DataFrame, batch_id: int) -> None:
         routed = captured_records(batch, key, wanted).persist()
         try:
@@ -46,10 +46,14 @@ def _capture_batch(archive: str, key: str, wanted: bytes):
                 write_lines(routed.where(F.col("route") == F.lit(route)).coalesce(files),
                             f"{route_folder(archive, route)}/batch_id={batch_id}")
 
-            # Both routes are written concurrently; the manifest comes last,
-            # once the lines it counts are in place.
-            with ThreadPoolExecutor(max_workers=len(ROUTES)) as pool:
-                for done in [pool.submit(write_route, r) for r in ROUTES]:
+            def write_records() -> None:
+                if records_to:
+                    routed.write.mode("overwrite").parquet(f"{records_to.rstrip('/')}/batch_id={batch_id}")
+
+            # All are written concurrently; the manifest comes last, once the
+            # lines it counts are in place.
+            with ThreadPoolExecutor(max_workers=len(ROUTES) + 1) as pool:
+                for done in [pool.submit(write_records), *[pool.submit(write_route, r) for r in ROUTES]]:
                     done.result()
             manifest = batch.sparkSession.createDataFrame(
                 sorted(counts.items()), "route string, records bigint")
@@ -64,14 +68,20 @@ def start_capture(spark: SparkSession, source: TopicRef, archive: str, checkpoin
                   available_now: bool = True, processing_time: str | None = None,
                   max_records_per_trigger: int | None = None,
                   max_files_per_trigger: int | None = None,
-                  key: str = ROUTE_HEADER, wanted: bytes = SPECIAL_VALUE) -> StreamingQuery:
-    """Start the capture stream (source topic -> line archive)."""
+                  key: str = ROUTE_HEADER, wanted: bytes = SPECIAL_VALUE,
+                  records_to: str | None = None) -> StreamingQuery:
+    """Start the capture stream (source topic -> line archive).
+
+    Lines cannot tell a line break inside a value from the end of a record.
+    With ``records_to``, each micro-batch also writes its records there as
+    Parquet rows of (route, value).
+    """
     configure(spark)
     require_fresh_output(spark, checkpoint, archive,
                          lambda a: bool(batch_ids(spark, manifest_folder(a))))
     stream = read_records_stream(spark, source, max_records_per_trigger, max_files_per_trigger)
     writer = (stream.select("value", "headers").writeStream
-              .foreachBatch(_capture_batch(archive, key, wanted))
+              .foreachBatch(_capture_batch(archive, key, wanted, records_to))
               .option("checkpointLocation", checkpoint))
     writer = (writer.trigger(processingTime=processing_time) if processing_time
               else writer.trigger(availableNow=True) if available_now else writer)

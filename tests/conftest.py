@@ -27,6 +27,7 @@ def spark():
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
                .config("spark.driver.memory", "6g")
+               .config("spark.ledgerline.parsePartitions", "8")
                .config("spark.checkpoint.dir", checkpoints)
                .config("spark.sql.warehouse.dir", warehouse)
                .getOrCreate())
