@@ -3,7 +3,8 @@
 Every vector keeps a short list of its nearest neighbours. The lists start from
 vectors on the same side of random hyperplanes and improve in rounds: a vector's
 neighbours, and those that list it, are probably near each other, so each round
-compares them all and every list keeps its best. Rounds end when few lists change.
+compares them all and every list keeps its best. Rounds end when they bring few
+new links to lists that have room for more.
 
 A list filled with links is saturated: there may be more. Its vector is then
 compared with everything it is joined to over links, however many that are. A
@@ -88,10 +89,12 @@ def _hyperplane_buckets(vectors: DataFrame, count: int, width: int, tables: int)
             .join(vectors, "key").select("bucket", "part", "key", "vector"))
 
 
-def _lists(pairs: DataFrame, length: int) -> DataFrame:
-    """(key, other, cosine, linked): each vector's `length` nearest of those found."""
+def _lists(pairs: DataFrame, length: int, threshold: float) -> DataFrame:
+    """(key, other, cosine, full): each vector's `length` nearest of those found, and whether all of them are links."""
     best = F.slice(F.sort_array(F.collect_set(F.struct("cosine", "other")), asc=False), 1, length)
-    return pairs.groupBy("key").agg(best.alias("best")).select("key", F.inline("best")).select("key", "other", "cosine")
+    full = F.coalesce(F.get("best", F.lit(length - 1))["cosine"] >= threshold, F.lit(False))
+    return (pairs.groupBy("key").agg(best.alias("best")).select("key", full.alias("full"), F.inline("best"))
+            .select("key", "other", "cosine", "full"))
 
 
 def _descend(lists: DataFrame, vectors: DataFrame, length: int, threshold: float) -> DataFrame:
@@ -154,14 +157,14 @@ def near_vectors(embeddings: DataFrame, key: str = "vec_id", vector: str = "embe
                            ["bucket", "part"], length, threshold), "pairs")
     while True:
         met = [pairs.where("linked").select("key", "other")]
-        lists = stage(_lists(pairs, length), "neighbours")
+        lists = stage(_lists(pairs, length, threshold), "neighbours")
         for _ in range(rounds):
             pairs = stage(_descend(lists, vectors.select("key", "vector"), length, threshold), "pairs")
             met.append(pairs.where("linked").select("key", "other"))
-            after = stage(_lists(lists.unionByName(pairs.select("key", "other", "cosine")), length), "neighbours")
-            new = after.join(lists, ["key", "other"], "left_anti").count()
-            lists = after
-            if new <= settled * count * length:
+            seen = lists.select("key", "other", "cosine")
+            lists = stage(_lists(seen.union(pairs.select("key", "other", "cosine")), length, threshold), "neighbours")
+            open_links = lists.where(~F.col("full") & (F.col("cosine") >= threshold))
+            if open_links.join(seen, ["key", "other"], "left_anti").count() <= settled * open_links.count():
                 break
         joined = connected_components(reduce(DataFrame.union, met), "key", "other").withColumnRenamed("vertex", "key")
         links = stage(compare_groups(vectors.join(joined, "key"), "vector", _link_within(threshold)), "links")
