@@ -119,8 +119,11 @@ def _link_within(threshold: float):
     return links
 
 
-def _audit(vectors: DataFrame, found: DataFrame, threshold: float, audited: int) -> float:
-    """The share of the links of `audited` vectors that were found."""
+def found_share(vectors: DataFrame, found: DataFrame, threshold: float, audited: int) -> float:
+    """The share of the links of `audited` vectors that were found.
+
+    Copies of one vector are linked without a search, so links among them do not count.
+    """
     sample = vectors.orderBy(F.xxhash64("key", F.lit("audit")), "key").limit(audited).toArrow()
     keys, unit = sample["key"].to_numpy(), _matrix(sample["vector"])
 
@@ -132,7 +135,8 @@ def _audit(vectors: DataFrame, found: DataFrame, threshold: float, audited: int)
 
     true = vectors.mapInArrow(count, "key long, n long").groupBy("key").agg((F.sum("n")).alias("n"))
     both = (true.join(vectors.select("key", "copies"), "key").join(found, "key", "left")
-            .agg(F.sum(F.col("n") - F.col("copies")).alias("true"), F.sum("linked").alias("found")).first())
+            .agg(F.sum(F.col("n") - F.col("copies")).alias("true"),
+                 F.sum(F.col("linked") - F.col("copies") + 1).alias("found")).first())
     return (both.found or 0) / both.true if both.true else 1.0
 
 
@@ -171,7 +175,7 @@ def near_vectors(embeddings: DataFrame, key: str = "vec_id", vector: str = "embe
         counts = links.groupBy("key").agg(F.sum("n_links").alias("others"))
         found = stage(vectors.select("key", "copies").join(counts, "key", "left")
                       .select("key", (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("linked")), "found")
-        if length >= count or _audit(vectors, found, threshold, audited) >= recall:
+        if length >= count or found_share(vectors, found, threshold, audited) >= recall:
             break
         length *= 2
         pairs = lists.withColumn("linked", F.col("cosine") >= threshold)
