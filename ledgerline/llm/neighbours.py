@@ -7,9 +7,10 @@ compares them all and every list keeps its best. Rounds end when they bring few
 new links to lists that have room for more.
 
 A list filled with links is saturated: there may be more. Its vector is then
-compared with everything it is joined to over links, however many that are. A
-fixed number of audited vectors is compared with all others in the end; if too
-few of their links were found, the search is repeated with lists twice as long.
+compared with everything it is joined to over links, however many that are. In
+the end vectors are compared with all others until enough of them have links; if
+too few of these were found, the search goes on from other hyperplanes, with lists
+twice as long.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from ledgerline.llm.blocks import compare_groups, roots, runs
@@ -27,6 +28,8 @@ from ledgerline.operators.graphs import connected_components
 from ledgerline.sources.staging import stage
 
 _BUCKET = 64
+_FINER = 12
+_AUDITED_AT_ONCE = 8_000
 _PAIRS = "key long, other long, cosine double, linked boolean"
 
 
@@ -70,22 +73,44 @@ def _nearest(groups: DataFrame, columns: list[str], keep: int, threshold: float)
     return groups.repartition(*columns).sortWithinPartitions(*columns).select(*columns, "key", "vector").mapInArrow(compare, _PAIRS)
 
 
-def _hyperplane_buckets(vectors: DataFrame, count: int, width: int, tables: int) -> DataFrame:
-    """(bucket, part, key, vector): vectors on the same side of all hyperplanes of a table, in parts of bounded size."""
-    bits = max(1, int(np.log2(max(count / 16, 2))))
-    planes = np.random.default_rng(7).standard_normal((width, tables * bits))
+def code_length(count: int) -> int:
+    """The number of hyperplanes that leave about 16 of `count` vectors on the same side of all."""
+    return max(1, int(np.log2(max(count / 16, 2))))
+
+
+def table_count(count: int, threshold: float, meet: float, least: int) -> int:
+    """How many tables of hyperplanes let two vectors at the threshold share a bucket with the chance `meet`."""
+    once = (1 - np.arccos(np.clip(threshold, -1, 1)) / np.pi) ** code_length(count)
+    return max(least, int(np.ceil(np.log1p(-meet) / np.log1p(-once)))) if 0 < once < 1 else least
+
+
+def _hyperplane_buckets(vectors: DataFrame, count: int, width: int, tables: int, seed: int) -> DataFrame:
+    """(bucket, part, key, vector): vectors on the same side of all hyperplanes of a table, in parts of bounded size.
+
+    A large bucket is split by more hyperplanes, which seldom part near vectors,
+    and at random only where these leave too many together.
+    """
+    bits = code_length(count)
+    planes = np.random.default_rng(seed).standard_normal((width, tables * (bits + _FINER)))
 
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights = 1 << np.arange(bits, dtype=np.int64)
+        weights = 1 << np.arange(bits + _FINER, dtype=np.int64)
         for batch in batches:
-            sides = (_matrix(batch["vector"]) @ planes > 0).reshape(-1, tables, bits)
-            code = (sides @ weights) * tables + np.arange(tables)
-            owner = pa.array(np.repeat(np.arange(len(code)), tables))
-            yield pa.record_batch([pa.array(code.ravel()), batch["key"].take(owner)], ["bucket", "key"])
-
-    codes = stage(vectors.mapInArrow(deal, "bucket long, key long"), "buckets")
-    parts = codes.groupBy("bucket").agg(F.ceil(F.count("*") / _BUCKET).alias("parts"))
-    return (codes.join(parts, "bucket").withColumn("part", F.pmod(F.xxhash64("key", "bucket"), "parts"))
+            unit = _matrix(batch["vector"])
+            for first in range(0, len(unit), 1_000):
+                code = (unit[first : first + 1_000] @ planes > 0).reshape(-1, tables, bits + _FINER) @ weights
+                owner = pa.array(np.repeat(np.arange(first, first + len(code)), tables))
+                yield pa.record_batch([pa.array(((code >> _FINER) * tables + np.arange(tables)).ravel()),
+                                       pa.array((code & ((1 << _FINER) - 1)).ravel()), batch["key"].take(owner)],
+                                      ["bucket", "finer", "key"])
+
+    codes = stage(vectors.mapInArrow(deal, "bucket long, finer long, key long"), "buckets")
+    more = F.least(F.lit(_FINER), F.ceil(F.log2(F.count("*") / _BUCKET))).cast("int")
+    split = codes.groupBy("bucket").agg(F.greatest(F.lit(0), more).alias("more"))
+    sides = codes.join(split, "bucket").select("bucket", "key", F.expr("finer & (shiftleft(1L, more) - 1)").alias("side"))
+    parts = sides.groupBy("bucket", "side").agg(F.ceil(F.count("*") / _BUCKET).alias("parts"))
+    part = F.pmod(F.xxhash64("key", "bucket"), "parts") * (1 << _FINER) + F.col("side")
+    return (sides.join(parts, ["bucket", "side"]).withColumn("part", part)
             .join(vectors, "key").select("bucket", "part", "key", "vector"))
 
 
@@ -120,28 +145,45 @@ def _link_within(threshold: float):
 
 
 def found_share(vectors: DataFrame, found: DataFrame, threshold: float, audited: int) -> float:
-    """The share of the links of `audited` vectors that were found.
+    """The mean share of its links that was found, over `audited` vectors that have any.
 
-    Copies of one vector are linked without a search, so links among them do not count.
+    Vectors are compared with all others, more and more at once, until so many have
+    links or none is left. Copies of one vector are linked without a search, so
+    links among them do not count.
     """
-    sample = vectors.orderBy(F.xxhash64("key", F.lit("audit")), "key").limit(audited).toArrow()
+    place = F.pmod(F.xxhash64("key", F.lit("audit")), F.lit(1 << 40)) / float(1 << 40)
+    count = vectors.count()
+    start, size, seen, shares = 0.0, audited, 0, 0.0
+    while start < 1 and seen < audited and count:
+        end = start + size / count
+        sample = vectors.where((place >= start) & (place < end)).select("key", "vector").toArrow()
+        if sample.num_rows:
+            some = _shares_of(sample, vectors, found, threshold)
+            seen, shares = seen + some.seen, shares + (some.shares or 0.0)
+        start, size = end, min(2 * size, _AUDITED_AT_ONCE)
+    return shares / seen if seen else 1.0
+
+
+def _shares_of(sample: pa.Table, vectors: DataFrame, found: DataFrame, threshold: float) -> Row:
+    """(seen, shares): how many vectors of the sample have links, and the sum of the shares found of each one's."""
     keys, unit = sample["key"].to_numpy(), _matrix(sample["vector"])
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(len(keys), np.int64)
         for batch in batches:
-            total += (unit @ _matrix(batch["vector"]).T >= threshold) @ batch["copies"].to_numpy()
+            others, copies = _matrix(batch["vector"]).T, batch["copies"].to_numpy()
+            for first in range(0, len(unit), 500):
+                total[first : first + 500] += (unit[first : first + 500] @ others >= threshold) @ copies
         yield pa.record_batch([pa.array(keys), pa.array(total)], ["key", "n"])
 
-    true = vectors.mapInArrow(count, "key long, n long").groupBy("key").agg((F.sum("n")).alias("n"))
-    both = (true.join(vectors.select("key", "copies"), "key").join(found, "key", "left")
-            .agg(F.sum(F.col("n") - F.col("copies")).alias("true"),
-                 F.sum(F.col("linked") - F.col("copies") + 1).alias("found")).first())
-    return (both.found or 0) / both.true if both.true else 1.0
+    true = vectors.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    share = (F.col("linked") - F.col("copies") + 1) / (F.col("n") - F.col("copies"))
+    return (true.join(vectors.select("key", "copies"), "key").where("n > copies").join(found.select("key", "linked"), "key")
+            .agg(F.count("*").alias("seen"), F.sum(share).alias("shares")).first())
 
 
 def near_vectors(embeddings: DataFrame, key: str = "vec_id", vector: str = "embedding", threshold: float = 0.9,
-                 length: int = 8, tables: int = 8, rounds: int = 4, settled: float = 0.01,
+                 length: int = 8, tables: int = 8, meet: float = 0.9, rounds: int = 4, settled: float = 0.01,
                  recall: float = 0.97, audited: int = 500) -> DataFrame:
     """(key, n_links, component_id, kept) of every row.
 
@@ -150,25 +192,30 @@ def near_vectors(embeddings: DataFrame, key: str = "vec_id", vector: str = "embe
     links, and the row with that key is kept. A vector that is NULL, zero, or has
     a NULL or non-finite component links with nothing and is kept. All other
     vectors need one length. Equal vectors stand in the search once. Keys are
-    bigints.
+    bigints. The search starts from `tables` tables of hyperplanes, or from as many
+    as two vectors at the threshold need to share a bucket with the chance `meet`.
     """
     rows = embeddings.select(F.col(key).cast("long").alias("key"), F.col(vector).alias("vector"))
     usable = rows.where(_usable("vector"))
     vectors = stage(usable.groupBy("vector").agg(F.min("key").alias("key"), F.count("*").alias("copies")), "vectors")
     first = vectors.first()
     count, width = vectors.count(), len(first.vector) if first else 1
-    pairs = stage(_nearest(_hyperplane_buckets(vectors.select("key", "vector"), count, width, tables),
-                           ["bucket", "part"], length, threshold), "pairs")
+    tables = table_count(count, threshold, meet, tables)
+    known, met = [], []
     while True:
-        met = [pairs.where("linked").select("key", "other")]
-        lists = stage(_lists(pairs, length, threshold), "neighbours")
+        buckets = _hyperplane_buckets(vectors.select("key", "vector"), count, width, tables, seed=length)
+        pairs = stage(_nearest(buckets, ["bucket", "part"], length, threshold), "pairs")
+        met.append(pairs.where("linked").select("key", "other"))
+        lists = stage(_lists(reduce(DataFrame.union, [pairs.select("key", "other", "cosine"), *known]), length, threshold), "neighbours")
         for _ in range(rounds):
             pairs = stage(_descend(lists, vectors.select("key", "vector"), length, threshold), "pairs")
             met.append(pairs.where("linked").select("key", "other"))
             seen = lists.select("key", "other", "cosine")
             lists = stage(_lists(seen.union(pairs.select("key", "other", "cosine")), length, threshold), "neighbours")
-            open_links = lists.where(~F.col("full") & (F.col("cosine") >= threshold))
-            if open_links.join(seen, ["key", "other"], "left_anti").count() <= settled * open_links.count():
+            links = lists.where(F.col("cosine") >= threshold)
+            open_links = links.where(~F.col("full"))
+            new = open_links.join(seen, ["key", "other"], "left_anti").count()
+            if new <= settled * open_links.count() and not links.isEmpty():
                 break
         joined = connected_components(reduce(DataFrame.union, met), "key", "other").withColumnRenamed("vertex", "key")
         links = stage(compare_groups(vectors.join(joined, "key"), "vector", _link_within(threshold)), "links")
@@ -178,7 +225,7 @@ def near_vectors(embeddings: DataFrame, key: str = "vec_id", vector: str = "embe
         if length >= count or found_share(vectors, found, threshold, audited) >= recall:
             break
         length *= 2
-        pairs = lists.withColumn("linked", F.col("cosine") >= threshold)
+        known, met = [lists.select("key", "other", "cosine")], [links.select("key", F.col("root").alias("other"))]
     components = connected_components(links, "key", "root").withColumnRenamed("vertex", "key")
     classes = (vectors.select("key", "vector").join(found, "key").join(components, "key", "left")
                .select("vector", "linked", F.coalesce("component", "key").alias("component_id")))
