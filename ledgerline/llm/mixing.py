@@ -109,58 +109,64 @@ class DomainModel:
         return rows.mapInArrow(judge, f"key {kind}, tokens long, domains array<double>").withColumnRenamed("key", key)
 
 
-def _rate(steps: list[list[float]], most: float) -> Column:
-    """The rate after all steps, starting from `most`."""
+def _rate(steps: list[list[float]], most: float, fixed: dict[int, float]) -> Column:
+    """The rate after all steps, starting from `most`; documents that are mostly of a `fixed` domain have its rate."""
     start = F.lit(float(most))
-    if not steps:
-        return start
 
     def move(rate: Column, step: Column) -> Column:
         along = F.aggregate(F.zip_with("domains", step, lambda p, g: p * g), F.lit(0.0), lambda a, b: a + b)
         return F.greatest(F.lit(0.0), F.least(start, rate - along))
 
-    return F.aggregate(F.array(*[F.array(*map(F.lit, g)) for g in steps]), start, move)
+    rate = F.aggregate(F.array(*[F.array(*map(F.lit, g)) for g in steps]), start, move) if steps else start
+    for domain, own in fixed.items():
+        rate = F.when(F.array_position("domains", F.array_max("domains")) == domain + 1, F.lit(float(own))).otherwise(rate)
+    return rate
 
 
 def fit_rates(members: DataFrame, targets: list[float], most: float = 1.0, most_steps: int = 20,
-              close: float = 0.01) -> Column:
+              close: float = 0.01, fixed: dict[int, float] | None = None) -> Column:
     """The rate column for rows of (tokens, domains) that brings each domain to its share in `targets`.
 
     The total is such that the domain with the largest share is used in full, at
     rate `most`; a domain that has less than its share of it is used in full too.
     Steps end when each domain is within `close` of its target, or after
-    `most_steps`.
+    `most_steps`. Documents that are mostly of a domain in `fixed` have the rate
+    given there, and only the other domains are brought to their targets.
     """
+    fixed = fixed or {}
     if not any(targets):
         return F.lit(0.0)
     share = [w / sum(targets) for w in targets]
     own = [F.col("domains")[d] * F.col("tokens") for d in range(len(targets))]
 
     def totals(steps: list[list[float]]) -> list[float]:
-        rate = _rate(steps, most)
+        rate = _rate(steps, most, fixed)
         return [v or 0.0 for v in members.agg(*[F.sum(x * rate) for x in own]).first()]
 
     steps: list[list[float]] = []
     reached = supply = totals(steps)
     lead = max(range(len(share)), key=share.__getitem__)
     wanted = [min(s, supply[lead] / share[lead] * w) for s, w in zip(supply, share, strict=True)]
-    while len(steps) < most_steps and any(abs(r - t) > close * max(t, 1.0) for r, t in zip(reached, wanted, strict=True)):
-        steps.append([(r - t) / s * most if s else 0.0 for r, t, s in zip(reached, wanted, supply, strict=True)])
+    free = [d for d in range(len(share)) if d not in fixed]
+    while len(steps) < most_steps and any(abs(reached[d] - wanted[d]) > close * max(wanted[d], 1.0) for d in free):
+        steps.append([(reached[d] - wanted[d]) / supply[d] * most if d in free and supply[d] else 0.0 for d in range(len(share))])
         reached = totals(steps)
-    return _rate(steps, most)
+    return _rate(steps, most, fixed)
 
 
 def mix_documents(documents: DataFrame, model: DomainModel, weights: dict[str, float], key: str = "doc_id",
-                  text: str = "text", most: float = 1.0) -> DataFrame:
+                  text: str = "text", most: float = 1.0, fixed: dict[str, float] | None = None) -> DataFrame:
     """(key, tokens, domains, rate, copies) of every row.
 
     `weights` gives each domain its share of the tokens; one not named gets none.
     `domains` maps names to probabilities. `copies` is the rate rounded up or down
     by a hash of the key, so that its mean is the rate; 0 leaves a row out. NULL
-    and blank texts have no tokens and are judged like any other text.
+    and blank texts have no tokens and are judged like any other text. `fixed`
+    gives the rate of all texts whose most probable domain it names.
     """
     members = stage(model.domains_of(documents, key, text), "domains")
-    rate = fit_rates(members, [weights.get(d, 0.0) for d in model.domains], most)
+    own = {d: fixed[name] for d, name in enumerate(model.domains) if name in fixed} if fixed else {}
+    rate = fit_rates(members, [weights.get(d, 0.0) for d in model.domains], most, fixed=own)
     chance = F.pmod(F.xxhash64(key, F.lit("mix")), F.lit(1 << 30)) / float(1 << 30)
     names = F.array(*map(F.lit, model.domains))
     whole = F.floor("rate")

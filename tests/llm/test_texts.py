@@ -4,11 +4,14 @@ import math
 import os
 import random
 import re
+import tempfile
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import mix_domains
 from ledgerline.llm.features import FEATURES, text_features
 from ledgerline.llm.jaccard import near_duplicates, prefix_length
 from ledgerline.llm.languages import LanguageModel, identify_languages
@@ -16,6 +19,7 @@ from ledgerline.llm.lattice import Speller, SpellingModel, lattice_scores
 from ledgerline.llm.mixing import DomainModel, mix_documents
 from ledgerline.llm.phrase_index import find_benchmark
 from ledgerline.llm.quality import fit_quality, score_quality
+from ledgerline.llm.queries import domain_label
 from ledgerline.llm.repeats import remove_repeats
 from tests import brute
 
@@ -171,6 +175,31 @@ def test_quality_and_mixing_learn_from_labels(spark):
     assert totals["toxic"] / totals["sound"] == pytest.approx(0.04 / 0.9, rel=0.05)
 
 
+@pytest.fixture(scope="module")
+def mixed_domains(spark):
+    """Made-up texts: toxic ones hold two marked words, some sound ones one of them. (domain by key, most probable domain by key, kept keys)"""
+    rng = random.Random(8)
+    words = ["".join(rng.choices("abcdefgh", k=5)) for _ in range(300)]
+    rows = []
+    for i in range(1200):
+        text = rng.choices(words, k=80) if i % 4 else [rng.choice(words)] * 80
+        marks = ["nasty", "vile"] if i % 8 == 1 else ["vile"] if i % 8 == 3 else []
+        rows.append((i, " ".join(text + marks), int(i % 4 > 0), int(i % 8 == 1)))
+    folder = tempfile.mkdtemp(prefix="ledgerline-run-")
+    table = spark.createDataFrame(rows, "doc_id long, text string, quality int, toxic int")
+    table.select("doc_id", "quality", "toxic").write.parquet(f"{folder}/labels.parquet")
+    docs = table.select("doc_id", "text")
+    model = DomainModel.fit(docs, table, domain_label())
+    likely = {r.doc_id: model.domains[int(np.argmax(r.domains))] for r in model.domains_of(docs).collect()}
+    kept = {r.doc_id for r in mix_domains(spark, docs, folder).collect()}
+    return {i: "toxic" if toxic else "sound" if quality else "poor" for i, _, quality, toxic in rows}, likely, kept
+
+
+def test_no_toxic_text_is_kept(mixed_domains):
+    domain, _, kept = mixed_domains
+    assert kept and not [i for i in kept if domain[i] == "toxic"]
+
+
 @pytest.mark.parametrize("job", [remove_repeats, near_duplicates, text_features,
                                  lambda d: find_benchmark(d, d.withColumnRenamed("doc_id", "item_id"))])
 def test_empty_tables(spark, job):
