@@ -177,7 +177,10 @@ def test_quality_and_mixing_learn_from_labels(spark):
 
 @pytest.fixture(scope="module")
 def mixed_domains(spark):
-    """Made-up texts: toxic ones hold two marked words, some sound ones one of them. (domain by key, most probable domain by key, kept keys)"""
+    """(domain by key, most probable domain by key, kept keys) of made-up texts.
+
+    Toxic ones hold two marked words, some sound ones one of them.
+    """
     rng = random.Random(8)
     words = ["".join(rng.choices("abcdefgh", k=5)) for _ in range(300)]
     rows = []
@@ -200,6 +203,20 @@ def test_no_toxic_text_is_kept(mixed_domains):
     assert kept and not [i for i in kept if domain[i] == "toxic"]
 
 
+def test_all_sound_text_is_kept(mixed_domains):
+    domain, likely, kept = mixed_domains
+    assert {i for i in domain if likely[i] == "sound" and domain[i] != "toxic"} <= kept
+    assert 0 < sum(likely[i] == "poor" for i in kept) < sum(d == "poor" for d in likely.values())
+
+
+def test_probably_sound_text_is_kept(spark, tmp_path):
+    """A third of equal texts is labelled poor, so all are sound with a probability of two thirds."""
+    table = spark.createDataFrame([(i, "one two three", int(i % 3 > 0), 0) for i in range(300)],
+                                  "doc_id long, text string, quality int, toxic int")
+    table.select("doc_id", "quality", "toxic").write.parquet(f"{tmp_path}/labels.parquet")
+    assert mix_domains(spark, table.select("doc_id", "text"), str(tmp_path)).count() == 300
+
+
 @pytest.mark.parametrize("job", [remove_repeats, near_duplicates, text_features,
                                  lambda d: find_benchmark(d, d.withColumnRenamed("doc_id", "item_id"))])
 def test_empty_tables(spark, job):
