@@ -42,7 +42,7 @@ def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop text that is labelled or judged toxic and thin out poor text to its share; sound text stays."""
     labels = read_table(spark, sf_dir, "labels")
     model = DomainModel.fit(docs, labels, domain_label())
-    mixed = mix_documents(docs, model, DOMAIN_WEIGHTS | {"toxic": 0.0}, fixed={"sound": 1.0, "toxic": 0.0})
+    mixed = mix_documents(docs, model, DOMAIN_WEIGHTS | {"toxic": 0.0}, most=1.0, fixed={"sound": 1.0, "toxic": 0.0})
     known = labels.where(domain_label() == "toxic").select("doc_id")
     used = mixed.where("copies > 0").select("doc_id").join(known, "doc_id", "left_anti")
     return docs.join(used, "doc_id", "left_semi").select(*docs.columns)

@@ -10,6 +10,7 @@ from the few numbers that the steps so far have sent back.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -110,12 +111,12 @@ class DomainModel:
 
 
 def _rate(steps: list[list[float]], most: float, fixed: dict[int, float]) -> Column:
-    """The rate after all steps, starting from `most`; documents that are mostly of a `fixed` domain have its rate."""
-    start = F.lit(float(most))
+    """The rate after all steps, starting from 1 or a lower `most`; documents that are mostly of a `fixed` domain have its rate."""
+    start = F.lit(min(1.0, most))
 
     def move(rate: Column, step: Column) -> Column:
         along = F.aggregate(F.zip_with("domains", step, lambda p, g: p * g), F.lit(0.0), lambda a, b: a + b)
-        return F.greatest(F.lit(0.0), F.least(start, rate - along))
+        return F.greatest(F.lit(0.0), F.least(F.lit(float(most)), rate - along))
 
     rate = F.aggregate(F.array(*[F.array(*map(F.lit, g)) for g in steps]), start, move) if steps else start
     for domain, own in fixed.items():
@@ -123,19 +124,20 @@ def _rate(steps: list[list[float]], most: float, fixed: dict[int, float]) -> Col
     return rate
 
 
-def fit_rates(members: DataFrame, targets: list[float], most: float = 1.0, most_steps: int = 20,
-              close: float = 0.01, fixed: dict[int, float] | None = None) -> Column:
-    """The rate column for rows of (tokens, domains) that brings each domain to its share in `targets`.
+def fit_rates(members: DataFrame, targets: list[float], most: float = math.inf, most_steps: int = 20,
+              close: float = 0.01, fixed: dict[int, float] | None = None) -> tuple[Column, list[float]]:
+    """The rate column for rows of (tokens, domains) that brings each domain to its share in `targets`, and the tokens reached.
 
-    The total is such that the domain with the largest share is used in full, at
-    rate `most`; a domain that has less than its share of it is used in full too.
+    The total is such that the domain with the largest share, of those that have
+    text, is used once; a domain that has less than its share of it is repeated,
+    at rates up to `most`.
     Steps end when each domain is within `close` of its target, or after
     `most_steps`. Documents that are mostly of a domain in `fixed` have the rate
     given there, and only the other domains are brought to their targets.
     """
     fixed = fixed or {}
     if not any(targets):
-        return F.lit(0.0)
+        return F.lit(0.0), [0.0] * len(targets)
     share = [w / sum(targets) for w in targets]
     own = [F.col("domains")[d] * F.col("tokens") for d in range(len(targets))]
 
@@ -145,31 +147,37 @@ def fit_rates(members: DataFrame, targets: list[float], most: float = 1.0, most_
 
     steps: list[list[float]] = []
     reached = supply = totals(steps)
-    lead = max(range(len(share)), key=share.__getitem__)
-    wanted = [min(s, supply[lead] / share[lead] * w) for s, w in zip(supply, share, strict=True)]
+    lead = max(range(len(share)), key=lambda d: share[d] if supply[d] else 0.0)
+    wanted = [supply[lead] / share[lead] * w if share[lead] else 0.0 for w in share]
     free = [d for d in range(len(share)) if d not in fixed]
     while len(steps) < most_steps and any(abs(reached[d] - wanted[d]) > close * max(wanted[d], 1.0) for d in free):
-        steps.append([(reached[d] - wanted[d]) / supply[d] * most if d in free and supply[d] else 0.0 for d in range(len(share))])
+        steps.append([(reached[d] - wanted[d]) / supply[d] * min(1.0, most) if d in free and supply[d] else 0.0 for d in range(len(share))])
         reached = totals(steps)
-    return _rate(steps, most, fixed)
+    return _rate(steps, most, fixed), reached
 
 
 def mix_documents(documents: DataFrame, model: DomainModel, weights: dict[str, float], key: str = "doc_id",
-                  text: str = "text", most: float = 1.0, fixed: dict[str, float] | None = None) -> DataFrame:
-    """(key, tokens, domains, rate, copies) of every row.
+                  text: str = "text", most: float = math.inf, fixed: dict[str, float] | None = None) -> DataFrame:
+    """(key, tokens, domains, rate, copies, gaps) of every row.
 
     `weights` gives each domain its share of the tokens; one not named gets none.
     `domains` maps names to probabilities. `copies` is the rate rounded up or down
     by a hash of the key, so that its mean is the rate; 0 leaves a row out. NULL
     and blank texts have no tokens and are judged like any other text. `fixed`
-    gives the rate of all texts whose most probable domain it names.
+    gives the rate of all texts whose most probable domain it names. `gaps`, the
+    same in every row, maps each domain to its target share less the share reached;
+    it stays large where a domain has no text or `most` is too low.
     """
     members = stage(model.domains_of(documents, key, text), "domains")
     own = {d: fixed[name] for d, name in enumerate(model.domains) if name in fixed} if fixed else {}
-    rate = fit_rates(members, [weights.get(d, 0.0) for d in model.domains], most, fixed=own)
+    rate, reached = fit_rates(members, [weights.get(d, 0.0) for d in model.domains], most, fixed=own)
+    shares = {d: n / (sum(reached) or 1.0) for d, n in zip(model.domains, reached, strict=True)}
+    asked = sum(weights.values()) or 1.0
+    gaps = [F.lit(x) for d in sorted({*shares, *weights}) for x in (d, weights.get(d, 0.0) / asked - shares.get(d, 0.0))]
     chance = F.pmod(F.xxhash64(key, F.lit("mix")), F.lit(1 << 30)) / float(1 << 30)
     names = F.array(*map(F.lit, model.domains))
     whole = F.floor("rate")
     return members.withColumn("rate", rate).select(
         key, "tokens", F.map_from_arrays(names, "domains").alias("domains"), "rate",
-        (whole + (chance < F.col("rate") - whole).cast("int")).cast("int").alias("copies"))
+        (whole + (chance < F.col("rate") - whole).cast("int")).cast("int").alias("copies"),
+        F.create_map(*gaps).alias("gaps"))

@@ -168,12 +168,19 @@ def test_quality_and_mixing_learn_from_labels(spark):
     assert all((scores[i][0] >= 0.5) == bool(quality) for i, _, quality, _ in rows)
 
     domain = F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 0, "poor").when(F.col("quality") == 1, "sound")
-    mixed = mix_documents(table, DomainModel.fit(table, table, domain), {"sound": 0.9, "poor": 0.06, "toxic": 0.04}).collect()
+    model = DomainModel.fit(table, table, domain)
+    mixed = mix_documents(table, model, {"sound": 0.9, "poor": 0.06, "toxic": 0.04}).collect()
     assert len(mixed) == 402
     totals = {d: sum(r.tokens * r.rate * r.domains[d] for r in mixed) for d in ("sound", "poor", "toxic")}
     assert totals["poor"] / totals["sound"] == pytest.approx(0.06 / 0.9, rel=0.05)
     assert totals["toxic"] / totals["sound"] == pytest.approx(0.04 / 0.9, rel=0.05)
 
+    scarce = mix_documents(table, model, {"sound": 0.5, "poor": 0.4, "toxic": 0.1}).collect()
+    totals = {d: sum(r.tokens * r.rate * r.domains[d] for r in scarce) for d in ("sound", "poor", "toxic")}
+    assert totals["poor"] / totals["sound"] == pytest.approx(0.4 / 0.5, rel=0.05)
+    assert max(map(abs, scarce[0].gaps.values())) < 0.02
+    assert mix_documents(table, model, {"sound": 0.9, "other": 0.1}).first().gaps["other"] == pytest.approx(0.1)
+
 
 @pytest.fixture(scope="module")
 def mixed_domains(spark):
