@@ -1,13 +1,12 @@
 """Near-duplicate texts by the Jaccard similarity of their word n-grams.
 
-Candidates come from a MinHash forest: each tree orders the texts by a signature
-of minimum hashes, and texts that share a prefix of it share a branch of the
-tree's prefix trie. Two texts share a value with the probability of their
-similarity, so long prefixes find the closest pairs only; prefixes are shortened
-step by step until a pair at the threshold meets in some tree with the wanted
+Candidates come from MinHash banding: each band folds a fixed number of minimum
+hashes into one value, and texts with the same value meet. Two texts share a
+minimum with the probability of their similarity; the number in a band is the
+largest with which a pair at the threshold meets in some band with the wanted
 recall. Texts that meet, directly or through others, are then compared exactly.
 
-Texts of the same words are joined beforehand and stand in the forest once.
+Texts of the same words are joined beforehand and are banded once.
 """
 
 from __future__ import annotations
