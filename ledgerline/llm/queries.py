@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ledgerline.llm.features import text_features
 from ledgerline.llm.hilbert import assign_shards
 from ledgerline.llm.hosts import judge_addresses
+from ledgerline.llm.infill import fill_in_middle, restore_text
 from ledgerline.llm.jaccard import near_duplicates
 from ledgerline.llm.languages import LanguageModel, identify_languages
 from ledgerline.llm.lattice import lattice_scores
@@ -110,3 +111,12 @@ def text_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = _held_out(4, 2)
     found = identify_languages(documents.select("doc_id", "text"), LanguageModel.learn(documents, ~held_out))
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "languages")
+
+
+def infill_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document rearranged for filling in its middle, with checksums of the result and of the text rebuilt from it."""
+    made = fill_in_middle(read_table(spark, tables_dir, "documents"))
+    return made.select("doc_id", F.col("units").alias("n"), "form", F.col("first").alias("prefix_chars"),
+                       (F.col("second") - F.col("first")).alias("middle_chars"),
+                       F.sha2(F.col("output").cast("binary"), 256).alias("output_sha256"),
+                       F.sha2(restore_text(F.col("output"), F.col("form")).cast("binary"), 256).alias("restored_sha256"))
