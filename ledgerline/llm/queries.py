@@ -16,6 +16,7 @@ from ledgerline.llm.languages import LanguageModel, identify_languages
 from ledgerline.llm.lattice import lattice_scores
 from ledgerline.llm.mixing import DomainModel, mix_documents
 from ledgerline.llm.neighbours import near_vectors
+from ledgerline.llm.personal import KINDS, find_personal_data, learn_spans, span_list
 from ledgerline.llm.phrase_index import find_benchmark
 from ledgerline.llm.quality import fit_quality, score_quality
 from ledgerline.llm.repeats import remove_repeats
@@ -120,3 +121,14 @@ def infill_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
                        (F.col("second") - F.col("first")).alias("middle_chars"),
                        F.sha2(F.col("output").cast("binary"), 256).alias("output_sha256"),
                        F.sha2(restore_text(F.col("output"), F.col("form")).cast("binary"), 256).alias("restored_sha256"))
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document: counts and checksum of what strict patterns find, and all spans."""
+    documents = read_table(spark, tables_dir, "documents")
+    found = find_personal_data(documents.select("doc_id", "text"), learn_spans(documents))
+    strict = F.filter("personal", lambda s: s.by_pattern)
+    kinds = F.transform(strict, lambda s: s.kind)
+    counts = [(F.size(strict) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in KINDS]
+    return found.select("doc_id", *counts, F.sha2(span_list(strict).cast("binary"), 256).alias("base_sha256"),
+                        span_list(F.col("personal")).alias("spans"))
