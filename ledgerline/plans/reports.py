@@ -56,6 +56,26 @@ def card_daily_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
         .agg(_rows().alias("n"), F.sum("tran_amt").alias("total_amt"))
 
 
+def card_reversal_netting(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Credit-card amounts per transaction type, net of credits and of entries taken back.
+
+    A reversal (``rev_ind`` 1) counts on the side opposite to the sign it shows. Rows
+    with an unknown sign or flag, or without an amount, are only counted.
+    """
+    side = F.when(F.col("tran_amt").isNotNull(), F.concat("tran_amt_sign", "rev_ind"))
+    rows = detail_rows(spark, tables_dir, "djk").select("tran_type", "tran_amt", side.alias("side"))
+    known = F.coalesce(F.col("side").isin("D0", "D1", "C0", "C1"), F.lit(False))
+
+    def amount(*sides: str) -> Column:
+        total = F.sum(F.when(F.col("side").isin(*sides), F.col("tran_amt")))
+        return F.coalesce(total, F.lit(0)).cast("decimal(28,2)")
+
+    totals = rows.groupBy("tran_type").agg(
+        _rows().alias("n"), F.count_if(F.col("side").isin("D1", "C1")).alias("reversals"), F.count_if(~known).alias("unresolved"),
+        amount("D0", "C1").alias("debit_amt"), amount("C0", "D1").alias("credit_amt"))
+    return totals.withColumn("net_amt", (F.col("debit_amt") - F.col("credit_amt")).cast("decimal(29,2)"))
+
+
 def top_card_spenders(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` customers with the largest credit-card totals, ties by uid."""
     djk = detail_rows(spark, tables_dir, "djk").where(F.col("uid").isNotNull()
@@ -201,6 +221,34 @@ def contract_exposure_history(spark: SparkSession, tables_dir: str) -> DataFrame
     return exposure_history(detail_rows(spark, tables_dir, "contract", keep=("timestamp", "partition", "offset")))
 
 
+def class_migration(history: DataFrame, first: str, last: str) -> DataFrame:
+    """Loan contracts per month, class at the end of the month before and class at the month's end.
+
+    ``history`` has the rows of ``exposure_history``; a state holds until the contract's
+    next one. ``share`` is the part of the contracts that began the month in the same class.
+    """
+    begin, end = F.add_months(F.lit(f"{first}-01").cast("date"), -1), F.lit(f"{last}-01").cast("date")
+    by_time = Window.partitionBy("contract_no").orderBy("as_of")
+    since = F.greatest(F.trunc("as_of", "month"), begin)
+    until = F.least(F.add_months(F.trunc(F.lead("as_of").over(by_time), "month"), -1), end)
+    held = (history.select("contract_no", "five_class", F.coalesce("bal", F.lit(0)).alias("bal"), since.alias("since"), until.alias("until"))
+            .where("since <= until")
+            .withColumn("month", F.explode(F.sequence("since", "until", F.expr("interval 1 month")))))
+    by_month = Window.partitionBy("contract_no").orderBy("month")
+    moved = held.select(F.date_format("month", "yyyy-MM").alias("month"), F.lag(F.struct("five_class", "bal")).over(by_month).alias("before"),
+                        "five_class", "bal").where("before is not null")
+    counts = moved.groupBy("month", F.col("before.five_class").alias("from_class"), F.col("five_class").alias("to_class")).agg(
+        _rows().alias("contracts"), F.sum("before.bal").cast("decimal(28,2)").alias("opening_bal"),
+        F.sum("bal").cast("decimal(28,2)").alias("closing_bal"))
+    began = F.sum("contracts").over(Window.partitionBy("month", "from_class"))
+    return counts.withColumn("share", F.col("contracts") / began)
+
+
+def loan_class_migration(spark: SparkSession, tables_dir: str, first: str = "2024-02", last: str = "2024-06") -> DataFrame:
+    """How loan contracts move between the five risk classes, month by month."""
+    return class_migration(contract_exposure_history(spark, tables_dir), first, last)
+
+
 def duebills_without_contract(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Loan notes whose contract number matches no loan contract event.
 

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import secrets
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerline.functions.tokens import number_tokens
 from ledgerline.operators.cleaning import (clean_table, column_null_profile as null_profile,
                                            dedup_rows, drop_null_rows as drop_nulls,
                                            strip_column_prefix)
@@ -31,14 +33,16 @@ def copy_table(spark: SparkSession, source: TableStore, target: TableStore, tabl
     drop incomplete rows and exact duplicates, append to its target.
 
     Returns (table, rows_read, rows_written); both counts are observed while
-    the copy runs, so the table is read once.
+    the copy runs, so the table is read once. Only where no row is left does Spark
+    drop the observed steps from its plan; the table's rows are then counted again.
     """
     read_obs, write_obs = Observation(f"read_{table}"), Observation(f"written_{table}")
     raw = scan_table(spark, source, table).observe(read_obs, F.count(F.lit(1)).alias("n"))
     cleaned = clean_table(strip_column_prefix(raw, table), dedup, drop_nulls_rows)
     cleaned = cleaned.observe(write_obs, F.count(F.lit(1)).alias("n"))
     append_table(cleaned, target, target_table or table)
-    return table, int(read_obs.get["n"]), int(write_obs.get["n"])
+    read, written = read_obs.get.get("n"), write_obs.get.get("n", 0)
+    return table, scan_table(spark, source, table).count() if read is None else read, written
 
 
 def copy_tables(spark: SparkSession, source: TableStore, target: TableStore,
@@ -65,6 +69,31 @@ def copy_warehouse_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return copy_tables(spark, TableStore.parquet(tables_dir), target, WAREHOUSE_TABLES)
 
 
+# Columns of the card and deposit extracts that name a customer, and what their tokens are called.
+PSEUDONYMS = {"uid": "customer", "card_no": "card", "acct_no": "account", "cust_name": None}
+
+
+def pseudonymized(rows: DataFrame, tokens: Callable[[str], Column]) -> DataFrame:
+    """The rows with tokens for numbers and without names; all other columns as they are."""
+    return rows.select(*[F.col(c) if c not in PSEUDONYMS else tokens(c).alias(PSEUDONYMS[c])
+                         for c in rows.columns if PSEUDONYMS.get(c, c)])
+
+
+def pseudonymize_extracts(spark: SparkSession, tables_dir: str, secret: bytes | None = None,
+                          target: str | None = None) -> DataFrame:
+    """Card and deposit extracts for analysts, with every customer, card and account number as a token.
+
+    Both tables are written to ``target`` under their own names and still join on
+    ``customer``; the card table is returned. Tokens depend on the key alone, so the same
+    key gives the same tokens in any run. Without a key, one is drawn that nobody knows.
+    """
+    tokens = number_tokens(secret or secrets.token_bytes(32))
+    store = TableStore.parquet(target or fresh_dir(spark, "pseudonymized"))
+    for name in ("card_info", "asset_info"):
+        pseudonymized(warehouse_table(spark, tables_dir, name), tokens).write.parquet(store.location(name))
+    return scan_table(spark, store, "card_info")
+
+
 def dedup_warehouse_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct rows of the card extract (NULL = NULL, NaN = NaN)."""
     return dedup_rows(warehouse_table(spark, tables_dir, "card_info"))

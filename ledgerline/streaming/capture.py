@@ -21,7 +21,7 @@ from ledgerline.operators.routing import ROUTE_HEADER, SPECIAL_VALUE, captured_r
 from ledgerline.session import configure
 from ledgerline.sources.archive import read_lines, route_folder, write_lines
 from ledgerline.sources.topic import TopicRef, read_records_stream, write_topic
-from ledgerline.sources.paths import batch_ids, require_fresh_output
+from ledgerline.sources.paths import batch_ids, exists, require_fresh_output
 from ledgerline.streaming.runs import await_done
 
 ROUTES = ("normal", "special")
@@ -31,8 +31,8 @@ def manifest_folder(archive: str) -> str:
     return f"{archive.rstrip('/')}/_manifest"
 
 
-# Lines per archive file of one micro-batch; small batches get one file per route.
-LINES_PER_FILE = 5_000_000
+# Lines that are worth a write task of their own; small batches get one file per route.
+LINES_PER_TASK = 100_000
 
 
 def _capture_batch(archive: str, key: str, wanted: bytes, records_to: str | None):
@@ -42,8 +42,8 @@ def _capture_batch(archive: str, key: str, wanted: bytes, records_to: str | None
             counts = {r[0]: r[1] for r in routed.groupBy("route").count().collect()}
 
             def write_route(route: str) -> None:
-                files = max(1, -(-counts.get(route, 0) // LINES_PER_FILE))
-                write_lines(routed.where(F.col("route") == F.lit(route)).coalesce(files),
+                tasks = max(1, -(-counts.get(route, 0) // LINES_PER_TASK))
+                write_lines(routed.where(F.col("route") == F.lit(route)).coalesce(tasks),
                             f"{route_folder(archive, route)}/batch_id={batch_id}")
 
             def write_records() -> None:
@@ -96,6 +96,8 @@ def capture_topic(spark: SparkSession, source: TopicRef, archive: str, checkpoin
 
 def archived_counts(spark: SparkSession, archive: str) -> DataFrame:
     """Records archived per route over every committed micro-batch: (route, records)."""
+    if not exists(spark, manifest_folder(archive)):
+        return spark.createDataFrame([], "route string, records bigint")
     return (spark.read.parquet(manifest_folder(archive))
             .groupBy("route").agg(F.sum("records").cast("bigint").alias("records")))
 
