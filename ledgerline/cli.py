@@ -10,14 +10,14 @@ import argparse
 
 from pyspark.sql import SparkSession
 
-from ledgerline.plans import contacts, customers, loads, reports, warehouse
+from ledgerline.plans import accounts, contacts, customers, loads, reports, reviews, warehouse
 from ledgerline.plans.inputs import LoadedTables
 from ledgerline.session import configure
 from ledgerline.sources.topic import TopicRef
 from ledgerline.sources.warehouse import TableStore
-from ledgerline.streaming import capture, ingest
+from ledgerline.streaming import capture, ingest, repairs
 
-REPORT_MODULES = (reports, loads, contacts, warehouse, customers)
+REPORT_MODULES = (reports, loads, contacts, warehouse, customers, accounts, reviews)
 
 
 def _setting(text: str) -> tuple[str, str]:
@@ -81,6 +81,8 @@ def parser() -> argparse.ArgumentParser:
     p.add_argument("--fail-on-unknown-type", action="store_true",
                    help="fail the job on an unregistered event type instead of quarantining it")
     _add_stream(p)
+    p = sub.add_parser("reprocess", help="load the quarantined messages of an ingest folder that can be repaired")
+    p.add_argument("--target", required=True, help="folder of detail tables")
     p = sub.add_parser("copy-tables", help="copy and clean warehouse tables")
     p.add_argument("--source-jdbc")
     p.add_argument("--source-parquet")
@@ -112,6 +114,8 @@ def main(argv: list[str] | None = None) -> None:
         q = ingest.start_ingest(spark, _topic(args), args.target, args.checkpoint, policy=policy,
                                 rows_per_file=args.rows_per_file, **_stream_options(args))
         q.awaitTermination()
+    elif args.command == "reprocess":
+        repairs.reprocess_rejects(spark, args.target).groupBy("reason", "target_table").count().show(50, truncate=False)
     elif args.command == "copy-tables":
         stats = warehouse.copy_tables(spark, _store(args.source_jdbc, args.source_parquet, args.source_option),
                                       _store(args.target_jdbc, args.target_parquet, args.target_option),

@@ -6,6 +6,7 @@ import secrets
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,6 +27,14 @@ COPY_STATS = T.StructType([T.StructField("table_name", T.StringType()),
                            T.StructField("rows_written", T.LongType())])
 
 
+def _observed(counted: Observation) -> int | None:
+    """The count, or None where Spark dropped the counting step from a plan that had no rows left."""
+    try:
+        return counted.get["n"]
+    except Py4JJavaError:
+        return None
+
+
 def copy_table(spark: SparkSession, source: TableStore, target: TableStore, table: str,
                target_table: str | None = None, dedup: bool = True,
                drop_nulls_rows: bool = True) -> tuple[str, int, int]:
@@ -41,8 +50,8 @@ def copy_table(spark: SparkSession, source: TableStore, target: TableStore, tabl
     cleaned = clean_table(strip_column_prefix(raw, table), dedup, drop_nulls_rows)
     cleaned = cleaned.observe(write_obs, F.count(F.lit(1)).alias("n"))
     append_table(cleaned, target, target_table or table)
-    read, written = read_obs.get.get("n"), write_obs.get.get("n", 0)
-    return table, scan_table(spark, source, table).count() if read is None else read, written
+    read = _observed(read_obs)
+    return table, scan_table(spark, source, table).count() if read is None else read, _observed(write_obs) or 0
 
 
 def copy_tables(spark: SparkSession, source: TableStore, target: TableStore,
