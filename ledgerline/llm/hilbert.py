@@ -13,7 +13,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -47,36 +47,44 @@ def hilbert_index(cells: np.ndarray, bits: int) -> np.ndarray:
     return place
 
 
-def _ordered(rows: DataFrame, column: str) -> Column:
-    """The column as a number in the same order; text by its first seven bytes."""
-    kind = rows.schema[column].dataType
-    if isinstance(kind, T.NumericType):
-        return F.col(column).cast("double")
-    first = F.rpad(F.substring(F.col(column).cast("binary"), 1, 7), 7, F.lit(b"\0"))
-    return F.conv(F.hex(first), 16, 10).cast("double")
-
-
 class Curve:
-    """A Hilbert curve over some columns, with the bins that `rows` give."""
+    """A Hilbert curve over some columns, with the bins that `rows` give.
+
+    Bins of numbers come from approximate quantiles, those of text from the exact ranks
+    of its values, so that values with a long common start are told apart.
+    """
 
     def __init__(self, rows: DataFrame, dimensions: Sequence[str], bits: int = 4) -> None:
-        self._dimensions = list(dimensions)
         self._bits = bits
+        numbers = [c for c in dimensions if isinstance(rows.schema[c].dataType, T.NumericType)]
         shares = [k / (1 << bits) for k in range(1, 1 << bits)]
-        cuts = rows.agg(*[F.percentile_approx(_ordered(rows, c), shares, 10_000) for c in self._dimensions]).first()
-        self._bounds = [np.unique(np.array(c or [], float)) for c in cuts]
+        cuts = rows.agg(*[F.percentile_approx(c, shares, 10_000).alias(c) for c in numbers]).first() if numbers else {}
+        self._limits = {c: sorted(set(cuts[c] or [])) if c in numbers else text_limits(rows, c, 1 << bits) for c in dimensions}
 
     def place(self, rows: DataFrame) -> Column:
         """The place of each row on the curve; NULLs lie in the first bin."""
-        bounds, bits = self._bounds, self._bits
+        bits = self._bits
 
-        @F.pandas_udf("long")
-        def place(*columns: pd.Series) -> pd.Series:
-            cells = [np.where(c.isna(), 0, np.searchsorted(b, c.to_numpy(float, na_value=-np.inf), "left"))
-                     for c, b in zip(columns, bounds, strict=True)]
-            return pd.Series(hilbert_index(np.stack(cells, 1), bits))
+        def place(*cells: pd.Series) -> pd.Series:
+            return pd.Series(hilbert_index(np.stack([c.to_numpy(np.int64) for c in cells], 1), bits))
 
-        return place(*[_ordered(rows, c) for c in self._dimensions])
+        passed = [sum((F.coalesce(F.col(c) > F.lit(limit), F.lit(False)).cast("int") for limit in limits), F.lit(0))
+                  for c, limits in self._limits.items()]
+        return F.pandas_udf(place, "long")(*passed)
+
+
+def text_limits(rows: DataFrame, column: str, bins: int) -> list[str]:
+    """The values that end each of `bins` runs of about equal row counts, in the order of the text."""
+    counts = rows.where(F.col(column).isNotNull()).groupBy(F.col(column).cast("string").alias("value")).agg(F.count("*").alias("n"))
+    laid = stage(counts.repartitionByRange("value").select("*", F.spark_partition_id().alias("range")), "values")
+    before, starts = 0, []
+    for number, size in sorted(laid.groupBy("range").agg(F.sum("n")).collect()):
+        starts.append((number, before))
+        before += size
+    so_far = F.col("before") + F.sum("n").over(Window.partitionBy("range").orderBy("value"))
+    reached = laid.join(rows.sparkSession.createDataFrame(starts, "range int, before long"), "range").withColumn("so_far", so_far)
+    ends = F.floor(F.col("so_far") * bins / max(before, 1)) > F.floor((F.col("so_far") - F.col("n")) * bins / max(before, 1))
+    return sorted(r.value for r in reached.where(ends & (F.col("so_far") < before)).select("value").collect())
 
 
 def ranked(rows: DataFrame, order: Sequence[str]) -> tuple[DataFrame, int]:
@@ -136,9 +144,12 @@ def sort_into_shards(documents: DataFrame, shards: int, dimensions: Sequence[str
     """Whole rows in curve order with their `shard`; written out, each file holds a run of the curve.
 
     The shards are those of `assign_shards`, told to the rows by the first row of
-    each shard, with which every row compares itself.
+    each shard, with which every row compares itself. A column of the name `shard` is
+    replaced; all others keep their values.
     """
-    rows = _measured(documents, key, text)
+    whole = documents.select(F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("document"),
+                             *dict.fromkeys([*dimensions, key, text]))
+    rows = _measured(whole, key, text)
     curve = Curve(rows, [*dimensions, "_size"])
     firsts = _shards(rows, curve, shards).where("slot = 0 and shard > 0").orderBy("shard").select(*_ORDER).collect()
     rows = rows.withColumn("_curve", curve.place(rows))
@@ -146,5 +157,6 @@ def sort_into_shards(documents: DataFrame, shards: int, dimensions: Sequence[str
     own = F.struct(*_ORDER)
     passed = [(own >= F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(first, kinds, strict=True)])).cast("int")
               for first in firsts]
-    return (rows.withColumn("shard", sum(passed, F.lit(0)))
-            .repartitionByRange(*_ORDER).sortWithinPartitions(*_ORDER).select(*documents.columns, "shard"))
+    kept = [F.col(f"document.`{c}`").alias(c) for c in documents.columns if c.lower() != "shard"]
+    return (rows.withColumn("_shard", sum(passed, F.lit(0)))
+            .repartitionByRange(*_ORDER).sortWithinPartitions(*_ORDER).select(*kept, F.col("_shard").alias("shard")))

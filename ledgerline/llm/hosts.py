@@ -2,33 +2,41 @@
 
 Where a rule fits an address, the longest one decides. Other addresses are judged by
 their words: names run together, such as `cheappills`, are split by the most
-probable sequence of known words, and a multinomial naive Bayes model scores the
-words of host and path. It learns from the addresses that hold a word from a list of
-unwanted ones, and so learns which other words keep them company.
+probable sequence of words, and a multinomial naive Bayes model scores the words of
+host and path. It learns from the addresses that rules block, from those that hold a
+word of a short list, and from all others, and so learns which words keep bad company.
+
+Words are counted in the pages' text, all of them. A bitmap of them travels to the
+names and picks the parts that may be words; a join then gives each name the counts of
+its own parts, so no task holds the whole vocabulary.
 """
 
 from __future__ import annotations
 
 import math
 import re
+import zlib
 from collections import Counter
-from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.llm.bitmaps import bitmap
+from ledgerline.sources.staging import stage
+
 _TAG = re.compile(rb"<(script|style)\b.*?</\1>|<[^>]*>", re.S)
 _LETTERS = re.compile(rb"[a-z]+")
-_PARTS = re.compile(r"[a-z]+|[0-9]+|[^\x00-\x7f]+")
-_ADDRESS = ""
+_PARTS = r"[a-z]+|[0-9]+|[^\x00-\x7f]+"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+_BITMAP_BITS = 26
 
 
-def word_shares(pages: DataFrame, html: str, share: float) -> dict[str, float]:
-    """Words of the pages' visible text that make up `share` of it or more; at most 1 / share words."""
+def word_counts(pages: DataFrame, html: str) -> DataFrame:
+    """(word, n) of all words in the pages' visible text."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -37,64 +45,65 @@ def word_shares(pages: DataFrame, html: str, share: float) -> dict[str, float]:
                 found.update(_LETTERS.findall(_TAG.sub(b" ", (page.as_py() or b"").lower())))
             yield pa.record_batch([pa.array(found.keys(), pa.binary()), pa.array(found.values(), pa.int64())], ["word", "n"])
 
-    counts = (pages.select(F.col(html).alias("html")).mapInArrow(count, "word binary, n long")
-              .groupBy(F.col("word").cast("string").alias("word")).agg(F.sum("n").alias("n")))
-    total = counts.agg(F.sum("n")).first()[0] or 1
-    return {r.word: r.n / total for r in counts.where((F.col("n") >= share * total) & (F.length("word") <= 32)).collect()}
-
-
-class Segmenter:
-    """Splits a name into its most probable words; a letter outside any word is dear."""
-
-    def __init__(self, shares: dict[str, float], unknown: float = 1e-7) -> None:
-        self._cost = {w: -math.log(p) for w, p in shares.items() if len(w) > 1}
-        self._longest = max(map(len, self._cost), default=1)
-        self._unknown = -math.log(unknown)
-        self._seen: dict[str, list[str]] = {}
-
-    def split(self, name: str) -> list[str]:
-        if name not in self._seen:
-            if len(self._seen) > 100_000:
-                self._seen.clear()
-            self._seen[name] = self._split(name)
-        return self._seen[name]
-
-    def _split(self, name: str) -> list[str]:
-        best, back = [0.0], [0]
-        for end in range(1, len(name) + 1):
-            ways = [(best[end - 1] + self._unknown, end - 1)]
-            for start in range(max(0, end - self._longest), end - 1):
-                cost = self._cost.get(name[start:end])
-                if cost is not None:
-                    ways.append((best[start] + cost, start))
-            cost, start = min(ways)
-            best.append(cost)
-            back.append(start)
-        words, end = [], len(name)
-        while end:
-            words.append(name[back[end] : end])
-            end = back[end]
-        return words[::-1]
-
-    def words(self, host: str, path: str) -> list[str]:
-        """Words of host and path, marked by where they stand; any number is one word."""
-        out = []
-        for place, text in (("host", host), ("path", path.translate(str.maketrans(_UPPER, _LOWER)))):
-            for part in _PARTS.findall(text):
-                words = ["#"] if part.isdecimal() else self.split(part) if part.isascii() else [part]
-                out += [f"{place}:{word}" for word in words]
-        return out
-
-
-@dataclass(frozen=True)
-class NameModel:
-    """Log ratios of the numbers of unwanted and other addresses, and of each word's shares in them."""
-
-    prior: float
-    ratios: dict[str, float]
-
-    def score(self, words: Sequence[str]) -> float:
-        return sum((self.ratios.get(word, 0.0) for word in words), self.prior)
+    return (pages.select(F.col(html).alias("html")).mapInArrow(count, "word binary, n long")
+            .groupBy(F.col("word").cast("string").alias("word")).agg(F.sum("n").alias("n")))
+
+
+def split_name(name: str, counts: Mapping[str, float], total: float) -> list[str]:
+    """The most probable words that make up a name.
+
+    A letter outside any word costs more than the rarest word; such letters stay together.
+    """
+    best, back = [0.0], [0]
+    lengths = sorted({len(w) for w in counts})
+    letter = math.log(10 * total + 10)
+    for end in range(1, len(name) + 1):
+        ways = [(best[end - 1] + letter, end - 1)]
+        for length in lengths:
+            if length > end:
+                break
+            n = counts.get(name[end - length : end])
+            if n:
+                ways.append((best[end - length] + math.log(total / n), end - length))
+        cost, start = min(ways)
+        best.append(cost)
+        back.append(start)
+    words, end, loose = [], len(name), False
+    while end:
+        word = name[back[end] : end]
+        unknown = word not in counts
+        if unknown and loose:
+            words[-1] = word + words[-1]
+        else:
+            words.append(word)
+        end, loose = back[end], unknown
+    return words[::-1]
+
+
+def split_names(names: DataFrame, counts: DataFrame) -> DataFrame:
+    """(name, words) of all distinct `names`, split by the counted words of two letters and more."""
+    words = counts.where(F.length("word") > 1)
+    lengths = sorted(r[0] for r in words.select(F.length("word")).distinct().collect())
+    total = float(words.agg(F.sum("n")).first()[0] or 1)
+    known = names.sparkSession.sparkContext.broadcast(
+        bitmap(words.select(F.call_function("shiftleft", F.crc32(F.col("word").cast("binary")), F.lit(32)).alias("place")), _BITMAP_BITS))
+
+    def parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name in batch["name"].to_pylist():
+                inner = sorted({name[i : i + n] for n in lengths if n <= len(name) for i in range(len(name) - n + 1)})
+                places = np.array([zlib.crc32(w.encode()) for w in inner], np.uint64) << np.uint64(32)
+                likely = [w for w, held in zip(inner, known.value.holds(places), strict=True) if held]
+                yield pa.record_batch([pa.array([name] * len(likely), pa.string()), pa.array(likely, pa.string())], ["name", "word"])
+
+    def split(name: pd.Series, found: pd.Series) -> pd.Series:
+        return pd.Series([split_name(n, {w["word"]: w["n"] for w in f if w is not None}, total) for n, f in zip(name, found, strict=True)], dtype=object)
+
+    distinct = names.select("name").distinct()
+    own = (distinct.mapInArrow(parts, "name string, word string").join(words, "word")
+           .groupBy("name").agg(F.collect_list(F.struct("word", "n")).alias("found")))
+    return (distinct.join(own, "name", "left").withColumn("found", F.coalesce("found", F.array().cast("array<struct<word: string, n: bigint>>")))
+            .select("name", F.pandas_udf(split, "array<string>")("name", "found").alias("words")))
 
 
 def address_parts(url: str) -> tuple[Column, Column]:
@@ -104,28 +113,37 @@ def address_parts(url: str) -> tuple[Column, Column]:
     return F.coalesce(F.translate(host, _UPPER, _LOWER), F.lit("")), F.coalesce(path, F.lit(""))
 
 
-def fit_names(addresses: DataFrame, segmenter: Segmenter, unwanted: Sequence[str], most_words: int = 100_000) -> NameModel:
-    """Learn from distinct (host, path). The `most_words` most frequent words get a ratio; others say nothing."""
-    marks = frozenset(f"host:{word}" for word in unwanted)
+def address_words(addresses: DataFrame, counts: DataFrame) -> DataFrame:
+    """(host, path, word, n) of distinct addresses: their words, marked by where they stand; any number is one word."""
+    text = F.explode(F.create_map(F.lit("host"), "host", F.lit("path"), F.translate("path", _UPPER, _LOWER))).alias("place", "text")
+    named = (addresses.select("host", "path", text)
+             .select("host", "path", "place", F.explode(F.regexp_extract_all("text", F.lit(f"({_PARTS})"), 1)).alias("name")))
+    apart = split_names(named.where(F.col("name").rlike("^[a-z]+$")), counts)
+    words = F.coalesce("words", F.array(F.when(F.col("name").rlike("^[0-9]+$"), "#").otherwise(F.col("name"))))
+    return (named.join(apart, "name", "left").select("host", "path", "place", F.explode(words).alias("word"))
+            .groupBy("host", "path", F.concat_ws(":", "place", "word").alias("word")).agg(F.count("*").alias("n")))
 
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found: tuple[Counter[str], Counter[str]] = Counter(), Counter()
-            for host, path in zip(batch["host"].to_pylist(), batch["path"].to_pylist(), strict=True):
-                words = segmenter.words(host, path)
-                found[not marks.isdisjoint(words)].update([_ADDRESS, *words])
-            for bad, words in enumerate(found):
-                yield pa.record_batch([pa.array(words.keys(), pa.string()), pa.array([bad] * len(words), pa.int32()),
-                                       pa.array(words.values(), pa.int64())], ["word", "bad", "n"])
-
-    counts = (addresses.select("host", "path").mapInArrow(count, "word string, bad int, n long").groupBy("word")
-              .agg(F.sum(F.col("n") * F.col("bad")).alias("bad"), F.sum(F.col("n") * (1 - F.col("bad"))).alias("good")))
-    rows = counts.orderBy(F.desc(F.col("bad") + F.col("good")), "word").limit(most_words).collect()
-    bad = {r.word: r.bad + 1 for r in rows}
-    good = {r.word: r.good + 1 for r in rows}
-    prior = math.log(bad.pop(_ADDRESS, 1) / good.pop(_ADDRESS, 1))
-    every = math.log(sum(good.values()) / sum(bad.values())) if bad else 0.0
-    return NameModel(prior, {word: math.log(bad[word] / good[word]) + every for word in bad})
+
+def score_addresses(addresses: DataFrame, counts: DataFrame, blocked: Column, unwanted: Sequence[str]) -> DataFrame:
+    """(host, path, score) of distinct addresses: above zero where their words are rather those of bad ones.
+
+    Bad ones are those for which `blocked` holds and those with a word of `unwanted` in their host.
+    """
+    words = stage(address_words(addresses, counts), "address-words")
+    marks = [f"host:{word}" for word in unwanted]
+    bad = F.coalesce(blocked, F.lit(False)) | F.coalesce("marked", F.lit(False))
+    marked = words.where(F.col("word").isin(marks)).select("host", "path", F.lit(True).alias("marked")).distinct()
+    judged = stage(addresses.join(marked, ["host", "path"], "left").select("host", "path", bad.cast("int").alias("bad")), "judged")
+    n_bad, n_all = judged.agg(F.coalesce(F.sum("bad"), F.lit(0)), F.count("*")).first()
+    found = (words.join(judged, ["host", "path"]).groupBy("word")
+             .agg(F.sum(F.col("n") * F.col("bad")).alias("bad"), F.sum(F.col("n") * (1 - F.col("bad"))).alias("good")))
+    found = stage(found, "word-company")
+    all_bad, all_good = found.agg(F.coalesce(F.sum(F.col("bad") + 1), F.lit(1)), F.coalesce(F.sum(F.col("good") + 1), F.lit(1))).first()
+    ratio = F.log((F.col("bad") + 1) / (F.col("good") + 1)) + math.log(all_good / all_bad)
+    sums = (words.join(found.select("word", ratio.alias("ratio")), "word")
+            .groupBy("host", "path").agg(F.sum(F.col("n") * F.col("ratio")).alias("sum")))
+    prior = math.log((n_bad + 1) / (n_all - n_bad + 1))
+    return judged.join(sums, ["host", "path"], "left").select("host", "path", (F.coalesce("sum", F.lit(0.0)) + prior).alias("score"))
 
 
 def judge_addresses(pages: DataFrame, rules: dict[str, str], unwanted: Sequence[str], key: str = "page_id",
@@ -136,23 +154,23 @@ def judge_addresses(pages: DataFrame, rules: dict[str, str], unwanted: Sequence[
     rule fits its host and all subdomains if the path starts with the rule's. Where
     none fits, the verdict is `block` if the words' score is above zero, else
     `allow`; the score is given for all rows. A NULL address, and one without
-    `://`, has an empty host and path and is allowed.
+    `://`, has an empty host and path and is allowed. `unwanted` words count as this
+    `share` of all text, since pages may lack them. Rows with one key are judged each
+    by its own address; other columns are ignored.
     """
     host, path = address_parts(url)
     rows = pages.select(F.col(key), host.alias("host"), path.alias("path"))
-    shares = word_shares(pages, html, share)
-    segmenter = Segmenter(shares | {word: max(shares.get(word, 0.0), share) for word in unwanted})
-    model = fit_names(rows.select("host", "path").distinct(), segmenter, unwanted)
-
-    @F.pandas_udf("double")
-    def score(hosts: pd.Series, paths: pd.Series) -> pd.Series:
-        return pd.Series([model.score(segmenter.words(h, p)) for h, p in zip(hosts, paths, strict=True)], dtype=float)
-
-    rule, verdict = F.lit(None).cast("string"), F.when(F.col("score") > 0, "block").otherwise("allow")
+    rule = decided = F.lit(None).cast("string")
     for name in sorted(rules, key=len):
         domain, slash, prefix = name.partition("/")
         fits = F.concat(F.lit("."), "host").endswith(f".{domain}") & F.col("path").startswith(slash + prefix)
         rule = F.when(fits, name).otherwise(rule)
-        verdict = F.when(fits, rules[name]).otherwise(verdict)
-    return (rows.withColumn("score", score("host", "path"))
-            .select(key, "host", "path", rule.alias("rule"), verdict.alias("verdict"), "score"))
+        decided = F.when(fits, rules[name]).otherwise(decided)
+    counts = stage(word_counts(pages, html), "page-words")
+    least = int(share * (counts.agg(F.sum("n")).first()[0] or 0)) + 1
+    listed = pages.sparkSession.createDataFrame([(word, least) for word in unwanted], "word string, n long")
+    counts = counts.union(listed).groupBy("word").agg(F.sum("n").alias("n"))
+    scores = score_addresses(rows.select("host", "path").distinct(), counts, decided == "block", unwanted)
+    judged = F.when((F.col("score") > 0) & (F.col("host") != ""), "block").otherwise("allow")
+    return (rows.join(scores, ["host", "path"])
+            .select(key, "host", "path", rule.alias("rule"), F.coalesce(decided, judged).alias("verdict"), "score"))

@@ -126,7 +126,8 @@ def identify_languages(documents: DataFrame, model: LanguageModel, text: str = "
     lang_pred is the language with the largest share and score that share;
     `languages` lists all that the text holds, largest first. A NULL text and one
     without a letter get `und`, 0 and an empty list. `fits` tells whether the
-    languages explain the text better than evenly spread trigrams would.
+    languages explain the text better than evenly spread trigrams would. Columns of
+    these names are replaced, and rows with one key are judged each by its own text.
     """
     spare = "_language"
 
@@ -143,4 +144,6 @@ def identify_languages(documents: DataFrame, model: LanguageModel, text: str = "
                             [model.languages[k] for k in found.held], found.gain > 0))
         return pd.DataFrame(out, columns=["lang_pred", "score", "languages", "fits"])
 
-    return documents.withColumn(spare, judge(F.col(text).cast("binary"))).select(*documents.columns, f"{spare}.*")
+    added = ("lang_pred", "score", "languages", "fits")
+    kept = [F.col(f"`{c}`") for c in documents.columns if c.lower() not in added]
+    return documents.withColumn(spare, judge(F.col(text).cast("binary"))).select(*kept, f"{spare}.*")

@@ -196,7 +196,18 @@ def near_vectors(embeddings: DataFrame, key: str = "vec_id", vector: str = "embe
     as two vectors at the threshold need to share a bucket with the chance `meet`.
     """
     rows = embeddings.select(F.col(key).cast("long").alias("key"), F.col(vector).alias("vector"))
-    usable = rows.where(_usable("vector"))
+    sizes = [r[0] for r in rows.where(_usable("vector")).groupBy(F.size("vector")).count().orderBy(F.desc("count")).collect()]
+    linked = [_links_of_one_length(rows.where(_usable("vector") & (F.size("vector") == size)), threshold, length, tables, meet,
+                                   rounds, settled, recall, audited) for size in sizes]
+    alone = rows.where(~_usable("vector")).select("key", F.lit(0).cast("long").alias("linked"), F.col("key").alias("component_id"))
+    return (reduce(DataFrame.union, linked, alone)
+            .select(F.col("key").alias(key), F.col("linked").cast("long").alias("n_links"), "component_id",
+                    (F.col("key") == F.col("component_id")).alias("kept")))
+
+
+def _links_of_one_length(usable: DataFrame, threshold: float, length: int, tables: int, meet: float, rounds: int,
+                         settled: float, recall: float, audited: int) -> DataFrame:
+    """(key, linked, component_id) of every row; all vectors have one length and a direction."""
     vectors = stage(usable.groupBy("vector").agg(F.min("key").alias("key"), F.count("*").alias("copies")), "vectors")
     first = vectors.first()
     count, width = vectors.count(), len(first.vector) if first else 1
@@ -229,7 +240,4 @@ def near_vectors(embeddings: DataFrame, key: str = "vec_id", vector: str = "embe
     components = connected_components(links, "key", "root").withColumnRenamed("vertex", "key")
     classes = (vectors.select("key", "vector").join(found, "key").join(components, "key", "left")
                .select("vector", "linked", F.coalesce("component", "key").alias("component_id")))
-    return (usable.join(classes, "vector").select("key", "linked", "component_id")
-            .union(rows.where(~_usable("vector")).select("key", F.lit(0).cast("long"), "key"))
-            .select(F.col("key").alias(key), F.col("linked").cast("long").alias("n_links"), "component_id",
-                    (F.col("key") == F.col("component_id")).alias("kept")))
+    return usable.join(classes, "vector").select("key", "linked", "component_id")
