@@ -1,7 +1,8 @@
 """From raw documents to shards of training text.
 
 Each stage takes what the one before kept, written as Parquet, and returns whole
-documents; the last adds their shard. A stage drops a document without a key only
+documents; the last adds their shard. Other columns travel along, whatever their names;
+only a column named `shard` gives way to the shard. A stage drops a document without a key only
 where it must tell documents apart, which is when it looks for near copies.
 """
 
@@ -22,8 +23,9 @@ from ledgerline.sources.staging import stage
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts without a letter and those that no learned language explains."""
     model = LanguageModel.learn(docs, F.lit(True))
-    found = identify_languages(docs, model)
-    return found.where((F.col("lang_pred") != UNKNOWN) & F.col("fits")).select(*docs.columns)
+    whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"), "text")
+    found = identify_languages(whole, model)
+    return found.where((F.col("lang_pred") != UNKNOWN) & F.col("fits")).select("document.*")
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
