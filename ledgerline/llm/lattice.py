@@ -298,8 +298,8 @@ def lattice_scores(documents: DataFrame, learn: Column, model_file: str, key: st
 
     `kind` names a column, such as the language, whose values speak differently:
     each of its `most_kinds` most frequent values gets word weights of its own,
-    backed by those of all texts. Only learning texts need it. A text is scored
-    under the kind that its frequent words point to, times that kind's share.
+    backed by those of all texts. Only learning texts need it. A text's probability is
+    summed over all kinds, each weighted by its share of the learning texts.
 
     Returns per row: the key, n_tokens (words and one end mark), n_known (tokens
     seen in the learning texts), train_tokens, base_score (log10 of an add-one
@@ -343,26 +343,31 @@ def lattice_scores(documents: DataFrame, learn: Column, model_file: str, key: st
                 times.append(1)
                 times.extend(rest.values())
                 lengths.append(len(rest) + 1)
-                by_kind = head_scores[inner].sum(0) + end_scores
-                best = int(by_kind.argmax())
-                whole.append((len(tokens) + 1, len(inner) + end_known, best))
-                parts.append((head_base[inner].sum() + end_base, by_kind[best]))
+                whole.append((len(tokens) + 1, len(inner) + end_known))
+                parts.append((head_base[inner].sum() + end_base, *(head_scores[inner].sum(0) + end_scores)))
             owner = np.repeat(np.arange(len(lengths)), lengths)
             first = np.flatnonzero(np.diff(owner, prepend=-1))
-            whole, parts = np.array(whole, np.int64).reshape(-1, 3), np.array(parts).reshape(-1, 2)
-            spread, sums = np.zeros((len(owner), 2), np.int64), np.zeros((len(owner), 2))
-            spread[first], sums[first] = whole[:, :2], parts
+            whole, parts = np.array(whole, np.int64).reshape(-1, 2), np.array(parts).reshape(-1, 1 + kinds)
+            spread, base = np.zeros((len(owner), 2), np.int64), np.zeros(len(owner))
+            spread[first], base[first] = whole, parts[:, 0]
+            leads = np.zeros(len(owner) + 1, np.int32)
+            leads[first + 1] = kinds
+            by_kind = pa.ListArray.from_arrays(pa.array(np.cumsum(leads, dtype=np.int32)), pa.array(parts[:, 1:].ravel()))
             yield pa.record_batch([batch["key"].take(pa.array(owner)), pa.array(words, pa.binary()), pa.array(times, pa.int32()),
-                                   pa.array(whole[owner, 2], pa.int32()), *map(pa.array, spread.T), *map(pa.array, sums.T)],
-                                  ["key", "word", "n", "kind", "n_tokens", "n_known", "head_base", "head_score"])
+                                   *map(pa.array, spread.T), pa.array(base), by_kind],
+                                  ["key", "word", "n", "n_tokens", "n_known", "head_base", "head_scores"])
 
     type_of_key = texts.schema["key"].dataType.simpleString()
     parts = texts.select("key", "text").mapInArrow(
-        split, f"key {type_of_key}, word binary, n int, kind int, n_tokens long, n_known long, head_base double, head_score double")
+        split, f"key {type_of_key}, word binary, n int, n_tokens long, n_known long, head_base double, head_scores array<double>")
+    sums = [F.sum(F.coalesce(F.get("head_scores", F.lit(k)), F.lit(0.0)) + F.coalesce(F.col("n") * F.col("scores")[k], F.lit(0.0)))
+            for k in range(kinds)]
+    likeliest = F.array_max("by_kind")
+    over_kinds = likeliest + F.log10(F.aggregate("by_kind", F.lit(0.0), lambda total, s: total + F.pow(F.lit(10.0), s - likeliest)))
     return (parts.join(scored, "word", "left").groupBy("key")
             .agg(F.sum("n_tokens").alias("n_tokens"),
                  F.sum(F.col("n_known") + F.when(F.col("known"), F.col("n")).otherwise(0)).alias("n_known"),
                  F.lit(model.total.tokens).cast("long").alias("train_tokens"),
                  F.sum(F.col("head_base") + F.coalesce(F.col("n") * F.col("base_score"), F.lit(0.0))).alias("base_score"),
-                 F.sum(F.col("head_score") + F.coalesce(F.col("n") * F.col("scores")[F.col("kind")], F.lit(0.0))).alias("score"))
-            .withColumnRenamed("key", key))
+                 F.array(*sums).alias("by_kind"))
+            .select(F.col("key").alias(key), "n_tokens", "n_known", "train_tokens", "base_score", over_kinds.alias("score")))

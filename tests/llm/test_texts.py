@@ -15,7 +15,7 @@ from corpus_pipeline import mix_domains
 from ledgerline.llm.features import FEATURES, text_features
 from ledgerline.llm.jaccard import near_duplicates, prefix_length
 from ledgerline.llm.languages import LanguageModel, identify_languages
-from ledgerline.llm.lattice import Speller, SpellingModel, lattice_scores
+from ledgerline.llm.lattice import PieceVocabulary, Speller, SpellingModel, WordModel, lattice_scores, word_counts
 from ledgerline.llm.mixing import DomainModel, mix_documents
 from ledgerline.llm.phrase_index import find_benchmark
 from ledgerline.llm.quality import fit_quality, score_quality
@@ -134,6 +134,22 @@ def test_lattice_scores(documents):
         assert got[key][4] < 0
 
 
+def test_lattice_scores_sum_over_all_kinds_and_words(spark, documents):
+    """The same from each word's scores, with a long and a rare word that decide the kind."""
+    rows = [(i, "la le li " * 9 + "raretoken" * 9 if i % 2 else "lo lu ly " * 9, "a" if i % 2 else "b") for i in range(12)]
+    rows += [(20, "raretoken" * 9, None), (21, "la ly", None), (22, "", None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    file, learn = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), F.col("doc_id") < 12
+    counted = word_counts(table.select("text", F.when(learn, (F.col("lang") == "b").cast("int")).alias("kind")), 3)
+    model = WordModel.learn(counted, [6, 6, 0], PieceVocabulary(file))
+    seen = {bytes(r.word): r.n for r in counted.collect()}
+    scores = dict(zip(seen, model.scores(Speller(model.spelling), list(seen), np.array(list(seen.values()))), strict=True))
+    for r in lattice_scores(table, learn, file, kind="lang").collect():
+        words = dict((i, t) for i, t, _ in rows)[r.doc_id].encode().split()
+        by_kind = sum((scores[w] for w in words), np.array(model.ends()))
+        assert r.score == pytest.approx(math.log10(sum(10 ** (by_kind - by_kind.max()))) + by_kind.max())
+
+
 def test_languages_of_single_and_mixed_texts(spark):
     """Two made-up languages that share no letters but a few."""
     rng = random.Random(2)
