@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_SMALL, _LARGE, _SPREAD = 64, 512, 32
+_BLOCK = 1024
 
 
 def runs(batches: Iterable[pa.RecordBatch], columns: Sequence[str]) -> Iterator[pa.Table]:
@@ -60,8 +60,7 @@ def compare_groups(members: DataFrame, payload: str, links: Callable[[pa.Array,
     row for each pair of blocks in which it links.
     """
     sizes = members.groupBy("component").agg(F.count("*").alias("size")).where("size > 1")
-    per_block = F.least(F.lit(_LARGE), F.greatest(F.lit(_SMALL), F.ceil(F.col("size") / _SPREAD)))
-    blocks = F.ceil(F.col("size") / per_block).cast("int")
+    blocks = F.ceil(F.col("size") / _BLOCK).cast("int")
     dealt = (members.join(sizes.select("component", blocks.alias("blocks")), "component")
              .withColumn("own", F.pmod(F.xxhash64("key"), "blocks").cast("int"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
