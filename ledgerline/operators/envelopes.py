@@ -225,15 +225,34 @@ def body_json_text(messages: pd.Series) -> pd.Series:
     return messages.map(_body_text)
 
 
+# Numbers that Java and Python write differently, or that a double would change.
+_SPECIAL_NUMBER = r"[0-9]E|[:,\[]-?[0-9.]{16}"
+
+
+def native_body_text(text: Column, body: Column) -> Column:
+    """``eventBody`` as compact JSON text, or NULL where only ``body_json_text`` gets it right.
+
+    The text comes straight from the message. It is right if it is as long as the parsed
+    body written out, so that no key is repeated, and has neither escapes nor special numbers.
+    """
+    native = F.get_json_object(text, "$.eventBody")
+    plain = ~text.contains("\\") & (F.length(native) == F.length(F.to_json(body))) & ~native.rlike(_SPECIAL_NUMBER)
+    return F.when(plain, native)
+
+
 def extract_envelopes(records: DataFrame, value: str = "value",
                       keep: Iterable[str] = ("partition", "offset")) -> DataFrame:
     """Every well-formed envelope, whatever its type: (kept..., event_type, event_body).
 
     Unknown types are kept; malformed, blank and incomplete messages are not.
-    ``event_body`` is the body as compact JSON text in its original key order.
+    ``event_body`` is the body as compact JSON text in its original key order. Most
+    bodies are written by Spark itself; Python sees only the others.
     """
     classified = classify_messages(records, value)
     ok = F.col("reject_reason").isNull() | (F.col("reject_reason") == F.lit("unknown_type"))
-    return (classified.where(ok)
-            .select(*[F.col(c) for c in keep], "event_type",
-                    body_json_text(message_text(value)).alias("event_body")))
+    text = message_text(value)
+    # The one-element explode keeps the optimizer from copying the expression into both uses.
+    native = F.explode(F.array(native_body_text(text, F.col("event_body")))).alias("_native")
+    rows = classified.where(ok).select(*[F.col(c) for c in keep], "event_type", text.alias("_text"), native)
+    other = body_json_text(F.when(F.col("_native").isNull(), F.col("_text")))
+    return rows.select(*[F.col(c) for c in keep], "event_type", F.coalesce("_native", other).alias("event_body"))
