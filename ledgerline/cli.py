@@ -7,6 +7,7 @@
 from __future__ import annotations
 
 import argparse
+from dataclasses import replace
 
 from pyspark.sql import SparkSession
 
@@ -39,6 +40,17 @@ def _store(url: str | None, path: str | None, options: list[tuple[str, str]]) ->
     return TableStore.jdbc(url, **dict(options)) if url else TableStore.parquet(path)
 
 
+def _source(args) -> TableStore:
+    """The store to copy from; a JDBC one is read in ranges of a column if the options name one."""
+    store = _store(args.source_jdbc, args.source_parquet, args.source_option)
+    ranges = (args.partition_column, args.lower_bound, args.upper_bound, args.partitions)
+    if ranges == (None,) * 4:
+        return store
+    if None in ranges or not args.source_jdbc:
+        raise SystemExit("range reads need --source-jdbc, --partition-column, --lower-bound, --upper-bound and --partitions")
+    return replace(store, partition_column=ranges[0], lower_bound=ranges[1], upper_bound=ranges[2], num_partitions=ranges[3])
+
+
 def _stream_options(args) -> dict:
     opts = {"available_now": not args.continuous}
     if args.continuous:
@@ -75,7 +87,11 @@ def parser() -> argparse.ArgumentParser:
     _add_topic(p, "target-")
     p = sub.add_parser("ingest", help="load the event topic into the detail tables")
     _add_topic(p)
-    p.add_argument("--target", required=True, help="folder of detail tables")
+    target = p.add_mutually_exclusive_group(required=True)
+    target.add_argument("--target", help="folder of detail tables")
+    target.add_argument("--target-jdbc", help="database that holds the detail tables; a repeated batch is appended again")
+    p.add_argument("--target-option", type=_setting, action="append", default=[], metavar="NAME=VALUE",
+                   help="JDBC setting of the target such as driver, user or password; may be repeated")
     p.add_argument("--rows-per-file", type=int, default=ingest.ROWS_PER_FILE,
                    help="most rows per output file of a micro-batch")
     p.add_argument("--fail-on-unknown-type", action="store_true",
@@ -92,6 +108,10 @@ def parser() -> argparse.ArgumentParser:
         p.add_argument(f"--{side}-option", type=_setting, action="append", default=[], metavar="NAME=VALUE",
                        help=f"JDBC setting of the {side} such as driver, user or password; may be repeated")
     p.add_argument("--tables", required=True, help="comma-separated table names")
+    p.add_argument("--partition-column", help="numeric, date or timestamp column by whose ranges a JDBC source is read in parallel")
+    p.add_argument("--lower-bound", help="where the first range ends and the others begin")
+    p.add_argument("--upper-bound", help="where the last range begins, about")
+    p.add_argument("--partitions", type=int, help="number of ranges, which is the number of connections")
     p = sub.add_parser("report", help="run one report over a folder of source tables")
     p.add_argument("name")
     p.add_argument("--tables", required=True)
@@ -111,13 +131,14 @@ def main(argv: list[str] | None = None) -> None:
         capture.replay_archive(spark, args.archive, _topic(args, "target_"))
     elif args.command == "ingest":
         policy = "fail" if args.fail_on_unknown_type else "quarantine"
-        q = ingest.start_ingest(spark, _topic(args), args.target, args.checkpoint, policy=policy,
+        target = args.target or _store(args.target_jdbc, None, args.target_option)
+        q = ingest.start_ingest(spark, _topic(args), target, args.checkpoint, policy=policy,
                                 rows_per_file=args.rows_per_file, **_stream_options(args))
         q.awaitTermination()
     elif args.command == "reprocess":
         repairs.reprocess_rejects(spark, args.target).groupBy("reason", "target_table").count().show(50, truncate=False)
     elif args.command == "copy-tables":
-        stats = warehouse.copy_tables(spark, _store(args.source_jdbc, args.source_parquet, args.source_option),
+        stats = warehouse.copy_tables(spark, _source(args),
                                       _store(args.target_jdbc, args.target_parquet, args.target_option),
                                       [t.strip() for t in args.tables.split(",") if t.strip()])
         stats.show(truncate=False)

@@ -12,7 +12,7 @@ from ledgerline.functions.json_values import coerce_field, message_text
 from ledgerline.operators import envelopes
 from ledgerline.operators.routing import route_by_header as add_route
 from ledgerline.plans.inputs import classified, detail_rows, records
-from ledgerline.plans.registry import EVENT_TYPES
+from ledgerline.plans.registry import EVENT_TYPES, schema
 
 
 def load_contract_details(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -124,6 +124,29 @@ def conversion_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
     return envelopes.conversion_failures(classified(spark, tables_dir))
 
 
+def message_field_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Body fields that loaded messages carry and columns that detail tables have, per event type.
+
+    For each, whether it is ``stored``, how many messages carry it, and how many of these
+    hold a JSON null, a string, a number or anything else. It shows fields that no table
+    keeps and columns that no message fills.
+    """
+    body = F.try_variant_get("event_body", "$", "map<string,variant>")
+    found = (envelopes.loaded(classified(spark, tables_dir))
+             .select("event_type", F.explode(F.map_entries(body)).alias("entry"))
+             .select("event_type", F.col("entry.key").alias("field"), F.schema_of_variant("entry.value").alias("kind")))
+    number = F.col("kind").rlike("^(BIGINT|DECIMAL|DOUBLE|FLOAT)")
+    counts = found.groupBy("event_type", "field").agg(
+        F.count(F.lit(1)).alias("messages"), F.count_if(F.col("kind") == "VOID").alias("nulls"),
+        F.count_if(F.col("kind") == "STRING").alias("strings"), F.count_if(number).alias("numbers"))
+    columns = spark.createDataFrame([(t, c, True) for t in EVENT_TYPES for c in schema(t).fieldNames()],
+                                    "event_type string, field string, stored boolean")
+    return (counts.join(columns, ["event_type", "field"], "full_outer")
+            .fillna(False, ["stored"]).fillna(0, ["messages", "nulls", "strings", "numbers"])
+            .select("event_type", "field", "stored", "messages", "nulls", "strings", "numbers",
+                    (F.col("messages") - F.col("nulls") - F.col("strings") - F.col("numbers")).alias("others")))
+
+
 def message_type_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Well-formed envelopes per raw type text, marking the known types."""
     c = classified(spark, tables_dir)

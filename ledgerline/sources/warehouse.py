@@ -29,8 +29,8 @@ class TableStore:
     database: str | None = None
     properties: dict[str, str] = field(default_factory=dict)
     partition_column: str | None = None
-    lower_bound: int | None = None
-    upper_bound: int | None = None
+    lower_bound: int | str | None = None
+    upper_bound: int | str | None = None
     num_partitions: int | None = None
 
     @staticmethod

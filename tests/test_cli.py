@@ -2,6 +2,8 @@
 
 import os
 
+import pytest
+
 from ledgerline import cli
 from ledgerline.plans import reports
 
@@ -26,7 +28,6 @@ def test_copy_tables_command(spark, scratch):
 
 
 def test_ingest_can_fail_on_unknown_types(spark, scratch):
-    import pytest
     path = tables("sf0.01")
     with pytest.raises(Exception):
         cli.main(["ingest", "--path", f"{path}/topic_records.parquet", "--target",
@@ -55,3 +56,14 @@ def test_connector_settings_reach_the_connectors():
     args = cli.parser().parse_args(["copy-tables", "--source-jdbc", "jdbc:x", "--source-option", "user=reader",
                                     "--target-parquet", "p", "--tables", "t"])
     assert cli._store(args.source_jdbc, args.source_parquet, args.source_option).properties == {"user": "reader"}
+
+
+def test_databases_can_be_targets_and_read_in_ranges():
+    """The account is made up for the test."""
+    args = cli.parser().parse_args(["ingest", "--path", "p", "--target-jdbc", "jdbc:x", "--target-option", "user=writer", "--checkpoint", "c"])
+    assert args.target is None and cli._store(args.target_jdbc, None, args.target_option).properties == {"user": "writer"}
+    copy = ["copy-tables", "--source-jdbc", "jdbc:x", "--target-parquet", "p", "--tables", "t", "--partition-column", "etl_dt"]
+    with pytest.raises(SystemExit):
+        cli._source(cli.parser().parse_args(copy))
+    store = cli._source(cli.parser().parse_args([*copy, "--lower-bound", "2024-01-01", "--upper-bound", "2024-06-30", "--partitions", "12"]))
+    assert (store.partition_column, store.lower_bound, store.upper_bound, store.num_partitions) == ("etl_dt", "2024-01-01", "2024-06-30", 12)
