@@ -13,7 +13,7 @@ from .conftest import tables
 
 def counted(rows):
     """Rows with their counts; points in time without the zone that the writer noted."""
-    return collections.Counter(repr({k: v.replace(tzinfo=None) if k == "timestamp" else v for k, v in r.items()}) for r in rows)
+    return collections.Counter(repr({k: str(v.replace(tzinfo=None)) if k == "timestamp" else v for k, v in r.items()}) for r in rows)
 
 
 def test_listed_customers_are_gone_from_all_tables(spark, scratch):
