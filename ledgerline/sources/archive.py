@@ -3,7 +3,9 @@ folder per route (``route=normal``, ``route=special``)."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -21,6 +23,23 @@ def write_lines(lines: DataFrame, folder: str, value: str = "value") -> None:
     lines.select(F.col(value).cast("string").alias("value")).write.mode("overwrite").text(folder)
 
 
+def write_routes(records: DataFrame, archive: str, batch_id: int, routes: Iterable[str]) -> dict[str, int]:
+    """Write (route, value) records as the lines of one batch, in one pass; records per route.
+
+    Every task writes the lines it has read. The batch's folder of each route is
+    replaced, and is there even if the route has no lines.
+    """
+    routes = tuple(routes)
+    seen = Observation()
+    lines = records.observe(seen, *[F.count_if(F.col("route") == r).alias(r) for r in routes])
+    (lines.select("route", F.lit(batch_id).alias("batch_id"), F.col("value").cast("string").alias("value"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("route", "batch_id").text(archive))
+    counts = {r: seen.get[r] for r in routes}
+    for route in (r for r in routes if not counts[r]):
+        write_lines(records.sparkSession.createDataFrame([], "value string"), f"{route_folder(archive, route)}/batch_id={batch_id}")
+    return counts
+
+
 def read_lines(spark: SparkSession, archive: str, route: str = "normal") -> DataFrame:
     """All lines of one route of an archive, split at line feeds, as ``value``.
 

@@ -11,15 +11,13 @@ twice.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerline.operators.routing import ROUTE_HEADER, SPECIAL_VALUE, captured_records
 from ledgerline.session import configure
-from ledgerline.sources.archive import read_lines, route_folder, write_lines
+from ledgerline.sources.archive import read_lines, write_routes
 from ledgerline.sources.topic import TopicRef, read_records_stream, write_topic
 from ledgerline.sources.paths import batch_ids, exists, require_fresh_output
 from ledgerline.streaming.runs import await_done
@@ -31,36 +29,19 @@ def manifest_folder(archive: str) -> str:
     return f"{archive.rstrip('/')}/_manifest"
 
 
-# Lines that are worth a write task of their own; small batches get one file per route.
-LINES_PER_TASK = 100_000
-
-
 def _capture_batch(archive: str, key: str, wanted: bytes, records_to: str | None):
     def write(batch: DataFrame, batch_id: int) -> None:
-        routed = captured_records(batch, key, wanted).persist()
-        try:
-            counts = {r[0]: r[1] for r in routed.groupBy("route").count().collect()}
-
-            def write_route(route: str) -> None:
-                tasks = max(1, -(-counts.get(route, 0) // LINES_PER_TASK))
-                write_lines(routed.where(F.col("route") == F.lit(route)).coalesce(tasks),
-                            f"{route_folder(archive, route)}/batch_id={batch_id}")
-
-            def write_records() -> None:
-                if records_to:
-                    routed.write.mode("overwrite").parquet(f"{records_to.rstrip('/')}/batch_id={batch_id}")
-
-            # All are written concurrently; the manifest comes last, once the
-            # lines it counts are in place.
-            with ThreadPoolExecutor(max_workers=len(ROUTES) + 1) as pool:
-                for done in [pool.submit(write_records), *[pool.submit(write_route, r) for r in ROUTES]]:
-                    done.result()
-            manifest = batch.sparkSession.createDataFrame(
-                sorted(counts.items()), "route string, records bigint")
-            manifest.coalesce(1).write.mode("overwrite").parquet(
-                f"{manifest_folder(archive)}/batch_id={batch_id}")
-        finally:
-            routed.unpersist()
+        routed = captured_records(batch, key, wanted)
+        if records_to:
+            records = f"{records_to.rstrip('/')}/batch_id={batch_id}"
+            routed.write.mode("overwrite").parquet(records)
+            routed = batch.sparkSession.read.schema(routed.schema).parquet(records)
+        counts = write_routes(routed, archive, batch_id, ROUTES)
+        # The manifest comes last, once the lines it counts are in place.
+        manifest = batch.sparkSession.createDataFrame(
+            sorted((r, n) for r, n in counts.items() if n), "route string, records bigint")
+        manifest.coalesce(1).write.mode("overwrite").parquet(
+            f"{manifest_folder(archive)}/batch_id={batch_id}")
     return write
 
 
