@@ -10,6 +10,7 @@ from ledgerline.plans.inputs import classified
 from ledgerline.plans.registry import EVENT_TYPES, schema, table_name
 from ledgerline.session import fresh_dir
 from ledgerline.sources.paths import exists
+from ledgerline.sources.staging import StagedTable
 
 
 def unmatched_rows(expected: DataFrame, stored: DataFrame) -> DataFrame:
@@ -32,13 +33,14 @@ def audit_detail_tables(spark: SparkSession, tables_dir: str, stored_dir: str, f
     to ``findings``, a folder for each kind and table.
     """
     findings = findings or fresh_dir(spark, "audit")
-    messages = classified(spark, tables_dir).where("reject_reason is null").select("event_type", "event_body", "reject_reason").persist()
+    messages = StagedTable(classified(spark, tables_dir).where("reject_reason is null").select("event_type", "event_body", "reject_reason"),
+                           "messages", by="event_type")
     counts = []
     try:
         for kind in EVENT_TYPES:
             path, layout = f"{stored_dir.rstrip('/')}/{table_name(kind)}", schema(kind)
             stored = spark.read.parquet(path).select(*layout.fieldNames()) if exists(spark, path) else spark.createDataFrame([], layout)
-            rows = unmatched_rows(project_event(messages, kind), stored).persist()
+            rows = unmatched_rows(project_event(messages.rows, kind), stored).persist()
             for name, more, less in (("missing", "expected", "stored"), ("surplus", "stored", "expected")):
                 extra = rows.where(F.col(more) > F.col(less))
                 repeated = extra.select("row", F.explode(F.sequence(F.lit(1), F.col(more) - F.col(less))))
@@ -48,6 +50,6 @@ def audit_detail_tables(spark: SparkSession, tables_dir: str, stored_dir: str, f
             rows.unpersist()
             counts.append((table_name(kind), totals[0], totals[1], totals[0] - totals[2], totals[1] - totals[2]))
     finally:
-        messages.unpersist()
+        messages.drop()
     return spark.createDataFrame([c for c in counts if c[1] or c[2]],
                                  "target_table string, expected bigint, stored bigint, missing bigint, surplus bigint")
