@@ -20,9 +20,11 @@ from ledgerline.operators.envelopes import project_event
 from ledgerline.plans.registry import EVENT_TYPES, table_name
 from ledgerline.session import configure
 from ledgerline.sources.paths import child_names, exists
+from ledgerline.sources.staging import StagedTable
 from ledgerline.streaming.ingest import REJECTS
 
 REPAIRS = "_repairs"
+STAGED = "_staged"
 _OUTCOME = "partition int, offset bigint, reason string, target_table string"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -72,9 +74,11 @@ def quarantined(spark: SparkSession, target: str) -> DataFrame:
     path = f"{target.rstrip('/')}/{REJECTS}"
     if not exists(spark, path):
         return spark.createDataFrame([], "partition int, offset bigint, value string, reason string")
+    rejected = spark.read.parquet(path).select("partition", "offset", "value", "reason")
+    if not _committed(spark, target):
+        return rejected
     loaded = read_repairs(spark, target).where("target_table is not null").select("partition", "offset").distinct()
-    return (spark.read.parquet(path).select("partition", "offset", "value", "reason")
-            .join(loaded, ["partition", "offset"], "left_anti"))
+    return rejected.join(loaded, ["partition", "offset"], "left_anti")
 
 
 def reprocess_rejects(spark: SparkSession, target: str, types: Iterable[str] = EVENT_TYPES, parallel_writes: int = 8) -> DataFrame:
@@ -83,17 +87,24 @@ def reprocess_rejects(spark: SparkSession, target: str, types: Iterable[str] = E
     Returns (partition, offset, reason, target_table) of every message looked at, with
     the reason of its rejection, and NULL for a table where it still cannot be loaded. A
     second run loads nothing again. Only one run at a time may work on a folder.
+
+    The messages are read again once and staged by table below the ingest folder; each
+    table is then written from its own messages.
     """
     configure(spark)
     target = target.rstrip("/")
     number = len(_committed(spark, target)) + 1
-    read = reread_rejects(quarantined(spark, target), types).persist()
+    body = F.when(F.col("target_table").isNotNull(), F.col("event_body"))
+    staged = StagedTable(reread_rejects(quarantined(spark, target), types).withColumn("event_body", body).drop("value"),
+                         "repairs", by="target_table", within=f"{target}/{STAGED}")
+    read = staged.rows
     try:
         repaired = read.where("target_table is not null").withColumn("reject_reason", F.lit(None).cast("string"))
         present = {r[0] for r in repaired.select("event_type").distinct().collect()}
 
         def load(kind: str) -> None:
-            project_event(repaired, kind).write.mode("overwrite").parquet(f"{target}/{table_name(kind)}/batch_id=-{number}")
+            own = repaired.where(F.col("target_table") == table_name(kind))
+            project_event(own, kind).write.mode("overwrite").parquet(f"{target}/{table_name(kind)}/batch_id=-{number}")
 
         with ThreadPoolExecutor(max_workers=max(1, parallel_writes)) as pool:
             for done in [pool.submit(load, kind) for kind in sorted(present)]:
@@ -101,5 +112,5 @@ def reprocess_rejects(spark: SparkSession, target: str, types: Iterable[str] = E
         run = f"{target}/{REPAIRS}/run={number}"
         read.select("partition", "offset", "reason", "target_table").write.mode("overwrite").parquet(run)
     finally:
-        read.unpersist()
+        staged.drop()
     return spark.read.schema(_OUTCOME).parquet(run)
